@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from audioframe.deploy import ship_package
+
 # Upper bound on the bytes of one output Arrow batch.
 DEFAULT_MAX_BATCH_BYTES = 32 << 20
 
@@ -92,6 +94,7 @@ def map_rows(df: DataFrame, keep: Sequence[str], inputs: Sequence[str],
             if close is not None:
                 close()
 
+    ship_package(df.sparkSession)
     return df.select(*cols).mapInArrow(run, schema)
 
 
