@@ -50,14 +50,17 @@ def map_rows(df: DataFrame, keep: Sequence[str], inputs: Sequence[str],
              out_fields: Sequence[T.StructField],
              fn: RowFn | None = None,
              make_fn: Callable[[], RowFn] | None = None,
-             max_batch_bytes: int = DEFAULT_MAX_BATCH_BYTES) -> DataFrame:
+             max_batch_bytes: int = DEFAULT_MAX_BATCH_BYTES,
+             spread_key: str | None = None) -> DataFrame:
     """For each row, ``fn(*inputs)`` yields output tuples matching ``out_fields``.
 
     The result has the ``keep`` columns of the row followed by ``out_fields``;
     a row may give zero, one or many output rows. Only ``keep`` and ``inputs``
     are sent to Python. ``make_fn``, when given instead of ``fn``, is called
     once per task to build the row function, so a task can open one
-    connection and reuse it for all its rows.
+    connection and reuse it for all its rows. With ``spread_key``, rows are
+    first spread by that key when the input has too few partitions to keep
+    every core busy (see :func:`spread`).
     """
     if (fn is None) == (make_fn is None):
         raise ValueError("give exactly one of fn and make_fn")
@@ -95,7 +98,25 @@ def map_rows(df: DataFrame, keep: Sequence[str], inputs: Sequence[str],
                 close()
 
     ship_package(df.sparkSession)
-    return df.select(*cols).mapInArrow(run, schema)
+    src = df.select(*cols)
+    if spread_key is not None:
+        src = spread(src, spread_key)
+    return src.mapInArrow(run, schema)
+
+
+def spread(df: DataFrame, key: str, min_tasks: int | None = None) -> DataFrame:
+    """Hash-partition rows by ``key`` when ``df`` has fewer partitions than ``min_tasks``.
+
+    Per-row Python work (decoding, resampling) costs far more than moving a
+    row, so a scan of a few large row groups would otherwise leave most
+    cores idle. Inputs that already have enough partitions, as large scans
+    do, are left alone and no shuffle is added. ``min_tasks`` defaults to
+    the application's default parallelism.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)
 
 
 def _emit(batch, keep, take, names, types, values) -> pa.RecordBatch:

@@ -77,7 +77,8 @@ def probe_audio(df: DataFrame, key: str, keep: Sequence[str] = (),
     cols = list(dict.fromkeys([key, *keep]))
     head = df.select(*cols, F.substring(F.col(content), 1, prefix_bytes).alias("_head"),
                      F.length(F.col(content)).cast("long").alias("_total"))
-    first = map_rows(head, cols, ["_head", "_total"], _PROBE_FIELDS, fn=_probe_row)
+    first = map_rows(head, cols, ["_head", "_total"], _PROBE_FIELDS, fn=_probe_row,
+                     spread_key=key)
     done = first.filter(F.col("reason").isNull() | (F.col("reason") != _NEED_MORE))
     again_keys = first.filter(F.col("reason") == _NEED_MORE).select(key)
     full = df.join(again_keys, key, "left_semi").select(
@@ -111,7 +112,7 @@ def decode_audio(df: DataFrame, keep: Sequence[str], content: str = "content") -
     8-bit samples become ``(v - 128) * 256``; 24 and 32-bit samples keep their
     top 16 bits. Adds ``duration_ms = floor(n_frames * 1000 / sample_rate)``.
     """
-    out = map_rows(df, keep, [content], _DECODE_FIELDS, fn=_decode_row)
+    out = map_rows(df, keep, [content], _DECODE_FIELDS, fn=_decode_row, spread_key=keep[0])
     return out.withColumn("duration_ms", idiv(F.col("n_frames") * 1000, F.col("sample_rate")))
 
 
@@ -177,7 +178,7 @@ def _mono_row(content):
 
 def to_mono16k(df: DataFrame, keep: Sequence[str], content: str = "content") -> DataFrame:
     """Decode, resample to 16 kHz and downmix in one pass, whole recordings at a time."""
-    return map_rows(df, keep, [content], _MONO_FIELDS, fn=_mono_row)
+    return map_rows(df, keep, [content], _MONO_FIELDS, fn=_mono_row, spread_key=keep[0])
 
 
 def _script_row(pcm, rate, channels):
@@ -362,4 +363,5 @@ def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "conten
     if error is None:
         src = media.withColumn("_upstream_error", F.lit(None).cast("string"))
         error = "_upstream_error"
-    return map_rows(src, keep, [content, error], PREPARED_FIELDS, fn=_prepare_row(chunk_ms))
+    return map_rows(src, keep, [content, error], PREPARED_FIELDS, fn=_prepare_row(chunk_ms),
+                    spread_key=keep[0])

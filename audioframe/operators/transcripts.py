@@ -26,7 +26,8 @@ def _q(name: str) -> str:
 
 
 def _ordered_join(value: str, order: str, sep: str) -> Column:
-    return F.expr(f"listagg({_q(value)}, '{sep}') WITHIN GROUP (ORDER BY {_q(order)})")
+    return F.expr(f"listagg({_q(value)}, '{sep}') WITHIN GROUP "
+                  f"(ORDER BY {_q(order)} ASC NULLS LAST)")
 
 
 def assemble_texts(df: DataFrame, keys: Sequence[str], order: str = "chunk_index",
@@ -39,7 +40,8 @@ def assemble_texts(df: DataFrame, keys: Sequence[str], order: str = "chunk_index
 
     Null texts are skipped and empty texts kept, so an empty text leaves two
     separators side by side; a group whose texts are all null gets ''. Rows
-    with equal ``order`` values are joined in text order. ``level1`` holds
+    with equal ``order`` values are joined in text order, and rows with a
+    null ``order`` come last. ``level1`` holds
     extra aggregates computed per bucket and ``level2`` how to combine them
     per group (for example a count and then a sum of counts).
     """
@@ -49,7 +51,7 @@ def assemble_texts(df: DataFrame, keys: Sequence[str], order: str = "chunk_index
     bucket = F.floor(F.col(order) / bucket_chunks).alias("_bucket")
     first = (df.groupBy(*keys, bucket)
                .agg(F.expr(f"listagg({_q(text)}, '{sep}') WITHIN GROUP "
-                           f"(ORDER BY {_q(order)}, {_q(text)})").alias("_segment"),
+                           f"(ORDER BY {_q(order)} ASC NULLS LAST, {_q(text)})").alias("_segment"),
                     *[c.alias(n) for n, c in level1.items()]))
     second = (first.groupBy(*keys)
                    .agg(F.coalesce(_ordered_join("_segment", "_bucket", sep), F.lit(""))
