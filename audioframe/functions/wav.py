@@ -40,6 +40,8 @@ _KAISER_BETA = 8.0
 _PASS_FRACTION = 0.92
 # Output frames computed per vectorised step, bounding the temporary arrays.
 _BLOCK_FRAMES = 1 << 15
+# Largest tap bank (input window times output phases) worth a matrix product.
+_MAX_BANK_ENTRIES = 1 << 20
 
 
 class NeedMoreBytes(Exception):
@@ -181,6 +183,25 @@ class Resampler:
         h = 2 * fc * np.sinc(2 * fc * d) * w
         h /= h.sum(axis=1, keepdims=True)
         self.taps = h.astype(np.float32)
+        self.bank = self._tap_bank()
+
+    def _tap_bank(self) -> np.ndarray | None:
+        """Taps laid out so that one matrix product computes ``up`` outputs per input window.
+
+        Output ``q * up + r`` reads input from ``q * down + (r * down) // up``
+        with the filter phase ``(r * down) % up``. Row ``q`` of a sliding view
+        with stride ``down`` holds every input those ``up`` outputs read, so
+        ``window @ bank`` gives them all. None when the bank would be too large
+        for the rate pair, in which case outputs are gathered one by one.
+        """
+        span = self.down + 2 * self.half - 1
+        if span * self.up > _MAX_BANK_ENTRIES:
+            return None
+        bank = np.zeros((span, self.up), dtype=np.float32)
+        for r in range(self.up):
+            c, phase = divmod(r * self.down, self.up)
+            bank[c:c + 2 * self.half, r] = self.taps[phase]
+        return bank
 
     def input_span(self, j0: int, j1: int) -> tuple[int, int]:
         """Input frames needed for output frames ``[j0, j1)``."""
@@ -193,6 +214,8 @@ class Resampler:
 
         Positions before 0 or at and after ``n_in`` repeat the edge samples.
         """
+        if self.bank is not None:
+            return self._run_bank(x, x_start, n_in, j0, j1)
         out = np.empty(j1 - j0, dtype=np.float32)
         for a in range(j0, j1, _BLOCK_FRAMES):
             b = min(j1, a + _BLOCK_FRAMES)
@@ -206,6 +229,24 @@ class Resampler:
             out[a - j0:b - j0] = np.einsum("bt,bt->b", self.taps[phase], x[idx])
         return out
 
+    def _run_bank(self, x: np.ndarray, x_start: int, n_in: int, j0: int, j1: int) -> np.ndarray:
+        span = self.bank.shape[0]
+        rows = max(1, _BLOCK_FRAMES // self.up)
+        parts = []
+        for q0 in range(j0 // self.up, -(-j1 // self.up), rows):
+            q1 = min(q0 + rows, -(-j1 // self.up))
+            first = q0 * self.down - self.half + 1
+            pos = np.arange(first, (q1 - 1) * self.down + first - q0 * self.down + span)
+            np.clip(pos, 0, n_in - 1, out=pos)
+            # Rows may reach past [j0, j1); those outputs are dropped, so any sample will do.
+            np.clip(pos, x_start, x_start + len(x) - 1, out=pos)
+            pos -= x_start
+            windows = np.lib.stride_tricks.sliding_window_view(x[pos], span)[::self.down]
+            parts.append((windows[:q1 - q0] @ self.bank).reshape(-1))
+        out = np.concatenate(parts) if parts else np.empty(0, dtype=np.float32)
+        lead = j0 - (j0 // self.up) * self.up
+        return out[lead:lead + (j1 - j0)]
+
 
 def to_int16(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x), -32768, 32767).astype("<i2")
