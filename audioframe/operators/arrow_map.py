@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 from audioframe.deploy import ship_package
 
 # Upper bound on the bytes of one output Arrow batch.
-DEFAULT_MAX_BATCH_BYTES = 32 << 20
+DEFAULT_MAX_BATCH_BYTES = 8 << 20
+# Spark's bound on the bytes of one input Arrow batch. Rows here carry whole
+# recordings, so the bound is lowered to the output bound unless it was set.
+INPUT_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _ARROW = {
     T.IntegerType: pa.int32(),
@@ -60,7 +63,8 @@ def map_rows(df: DataFrame, keep: Sequence[str], inputs: Sequence[str],
     once per task to build the row function, so a task can open one
     connection and reuse it for all its rows. With ``spread_key``, rows are
     first spread by that key when the input has too few partitions to keep
-    every core busy (see :func:`spread`).
+    every core busy (see :func:`spread`); give it only for inputs read
+    straight from files.
     """
     if (fn is None) == (make_fn is None):
         raise ValueError("give exactly one of fn and make_fn")
@@ -98,12 +102,24 @@ def map_rows(df: DataFrame, keep: Sequence[str], inputs: Sequence[str],
                 close()
 
     ship_package(df.sparkSession)
+    bound_input_batches(df.sparkSession)
     src = df.select(*cols)
     if spread_key is not None:
         src = spread(src, spread_key)
     return src.mapInArrow(run, schema)
 
 
+def bound_input_batches(spark, max_bytes: int = DEFAULT_MAX_BATCH_BYTES) -> None:
+    """Bound Spark's input Arrow batches by bytes, unless the session already sets a bound.
+
+    Several Arrow-batched stages may run chained in one task, each holding
+    an input and an output batch in direct memory, so with multi-megabyte
+    rows a record-count bound alone lets a task hold far more than it needs.
+    """
+    if spark.conf.get(INPUT_BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(INPUT_BATCH_BYTES_CONF, str(max_bytes))
+
+
 def spread(df: DataFrame, key: str, min_tasks: int | None = None) -> DataFrame:
     """Hash-partition rows by ``key`` when ``df`` has fewer partitions than ``min_tasks``.
 
@@ -112,6 +128,11 @@ def spread(df: DataFrame, key: str, min_tasks: int | None = None) -> DataFrame:
     cores idle. Inputs that already have enough partitions, as large scans
     do, are left alone and no shuffle is added. ``min_tasks`` defaults to
     the application's default parallelism.
+
+    Use it on DataFrames read straight from files (scans, projections,
+    filters): their partition count is known without running anything. Below
+    a shuffle, adaptive execution would have to run the shuffle to count
+    partitions, and the job would then run it again.
     """
     target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

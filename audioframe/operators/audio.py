@@ -64,7 +64,7 @@ def _probe_row(head, total):
 
 def probe_audio(df: DataFrame, key: str, keep: Sequence[str] = (),
                 content: str = "content",
-                prefix_bytes: int = HEADER_PREFIX_BYTES) -> DataFrame:
+                prefix_bytes: int = HEADER_PREFIX_BYTES, spread: bool = False) -> DataFrame:
     """Header facts of every file without decoding its samples.
 
     Adds ``sample_rate``, ``channels``, ``bits``, ``n_frames``, and for files
@@ -72,13 +72,14 @@ def probe_audio(df: DataFrame, key: str, keep: Sequence[str] = (),
     ``bad_header``, ``unsupported``) and an ``error`` message. Only the first
     ``prefix_bytes`` of each file go to Python; the rare file whose header
     runs further is probed again with all its bytes, found by the unique
-    ``key`` column.
+    ``key`` column. With ``spread`` (for ``df`` read straight from files),
+    the header prefixes are spread over the cores first (see ``spread``).
     """
     cols = list(dict.fromkeys([key, *keep]))
     head = df.select(*cols, F.substring(F.col(content), 1, prefix_bytes).alias("_head"),
                      F.length(F.col(content)).cast("long").alias("_total"))
     first = map_rows(head, cols, ["_head", "_total"], _PROBE_FIELDS, fn=_probe_row,
-                     spread_key=key)
+                     spread_key=key if spread else None)
     done = first.filter(F.col("reason").isNull() | (F.col("reason") != _NEED_MORE))
     again_keys = first.filter(F.col("reason") == _NEED_MORE).select(key)
     full = df.join(again_keys, key, "left_semi").select(
@@ -106,13 +107,16 @@ def _decode_row(content):
     yield (info.sample_rate, info.channels, info.bits, info.n_frames, pcm, None)
 
 
-def decode_audio(df: DataFrame, keep: Sequence[str], content: str = "content") -> DataFrame:
+def decode_audio(df: DataFrame, keep: Sequence[str], content: str = "content",
+                 spread: bool = False) -> DataFrame:
     """Decode media to 16-bit PCM, keeping a row with an ``error`` for bad files.
 
     8-bit samples become ``(v - 128) * 256``; 24 and 32-bit samples keep their
     top 16 bits. Adds ``duration_ms = floor(n_frames * 1000 / sample_rate)``.
+    ``spread`` is as in :func:`probe_audio`.
     """
-    out = map_rows(df, keep, [content], _DECODE_FIELDS, fn=_decode_row, spread_key=keep[0])
+    out = map_rows(df, keep, [content], _DECODE_FIELDS, fn=_decode_row,
+                   spread_key=keep[0] if spread else None)
     return out.withColumn("duration_ms", idiv(F.col("n_frames") * 1000, F.col("sample_rate")))
 
 
@@ -176,9 +180,14 @@ def _mono_row(content):
     yield (wavlib.TARGET_RATE, 1, len(pcm), pcm.tobytes(), None)
 
 
-def to_mono16k(df: DataFrame, keep: Sequence[str], content: str = "content") -> DataFrame:
-    """Decode, resample to 16 kHz and downmix in one pass, whole recordings at a time."""
-    return map_rows(df, keep, [content], _MONO_FIELDS, fn=_mono_row, spread_key=keep[0])
+def to_mono16k(df: DataFrame, keep: Sequence[str], content: str = "content",
+               spread: bool = False) -> DataFrame:
+    """Decode, resample to 16 kHz and downmix in one pass, whole recordings at a time.
+
+    ``spread`` is as in :func:`probe_audio`.
+    """
+    return map_rows(df, keep, [content], _MONO_FIELDS, fn=_mono_row,
+                    spread_key=keep[0] if spread else None)
 
 
 def _script_row(pcm, rate, channels):
@@ -347,7 +356,7 @@ def _prepare_row(chunk_ms):
 
 def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "content",
                    error: str | None = None,
-                   chunk_ms: int = wavlib.DEFAULT_CHUNK_MS) -> DataFrame:
+                   chunk_ms: int = wavlib.DEFAULT_CHUNK_MS, spread: bool = False) -> DataFrame:
     """Turn each recording into recogniser-ready WAV chunks in one pass.
 
     Decodes, resamples to 16 kHz, downmixes to mono, cuts ``chunk_ms`` pieces
@@ -356,7 +365,8 @@ def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "conten
     ``chunk_index``, ``start_ms``, ``end_ms``, ``n_bytes`` and ``wav``. A
     recording with no frames gives one placeholder row with a null
     ``chunk_index``; an undecodable one, or a row whose ``error`` column is
-    already set, gives one such row with ``error`` set.
+    already set, gives one such row with ``error`` set. ``spread`` is as in
+    :func:`probe_audio`.
     """
     chunk_frames(chunk_ms)
     src = media
@@ -364,4 +374,4 @@ def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "conten
         src = media.withColumn("_upstream_error", F.lit(None).cast("string"))
         error = "_upstream_error"
     return map_rows(src, keep, [content, error], PREPARED_FIELDS, fn=_prepare_row(chunk_ms),
-                    spread_key=keep[0])
+                    spread_key=keep[0] if spread else None)

@@ -209,13 +209,13 @@ def unavailable_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every intake file decoded to 16-bit PCM, or an error row."""
-    out = A.decode_audio(_files(spark, tables_dir, "path", "content"), ["path"])
+    out = A.decode_audio(_files(spark, tables_dir, "path", "content"), ["path"], spread=True)
     return out.select("path", "sample_rate", "channels", "bits", "n_frames", "duration_ms",
                       "pcm", "error")
 
 
 def _decoded(spark, tables_dir) -> DataFrame:
-    out = A.decode_audio(_files(spark, tables_dir, "path", "content"), ["path"])
+    out = A.decode_audio(_files(spark, tables_dir, "path", "content"), ["path"], spread=True)
     return out.filter(F.col("error").isNull())
 
 
@@ -233,7 +233,7 @@ def downmix_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mono(spark, tables_dir) -> DataFrame:
-    out = A.to_mono16k(_files(spark, tables_dir, "path", "content"), ["path"])
+    out = A.to_mono16k(_files(spark, tables_dir, "path", "content"), ["path"], spread=True)
     return out.filter(F.col("error").isNull()).drop("error")
 
 
@@ -264,7 +264,7 @@ def prepare_chunks(spark: SparkSession, tables_dir: str,
                    chunk_ms: int = wavlib.DEFAULT_CHUNK_MS) -> DataFrame:
     """Every intake file as recogniser-ready WAV chunks, in one pass per file."""
     files = _files(spark, tables_dir, "path", "content").withColumnRenamed("path", "source")
-    return A.prepare_chunks(files, ["source"], chunk_ms=chunk_ms).select(
+    return A.prepare_chunks(files, ["source"], chunk_ms=chunk_ms, spread=True).select(
         "source", "chunk_index", "start_ms", "end_ms", "n_bytes", "wav", "error")
 
 
@@ -280,7 +280,8 @@ def transcribe_chunks(spark: SparkSession, tables_dir: str,
                       concurrency: int | None = None) -> DataFrame:
     """Text for every prepared chunk from the recogniser, one request per chunk."""
     files = _files(spark, tables_dir, "path", "content").withColumnRenamed("path", "source")
-    prepared = A.prepare_chunks(files, ["source"]).filter(F.col("chunk_index").isNotNull())
+    prepared = A.prepare_chunks(files, ["source"], spread=True) \
+        .filter(F.col("chunk_index").isNotNull())
     out = _transcribe_chunks(prepared, recognizer or LevelRecognizer(), keep=["source"],
                              concurrency=concurrency)
     return out.select("source", "chunk_index", "text", "error")
@@ -289,7 +290,7 @@ def transcribe_chunks(spark: SparkSession, tables_dir: str,
 def quarantine_bad_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intake files that cannot be decoded, with the reason."""
     probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), "path",
-                           ["length"])
+                           ["length"], spread=True)
     return probed.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
 
 
@@ -310,7 +311,7 @@ def duplicate_media(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recognition_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per intake folder: files, decodable files, audio length and 30 s chunk requests."""
     probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), "path",
-                           ["length"])
+                           ["length"], spread=True)
     ok = F.col("reason").isNull()
     frames16k = S.idiv(F.col("n_frames") * wavlib.TARGET_RATE, F.col("sample_rate"))
     w = A.chunk_frames(wavlib.DEFAULT_CHUNK_MS)
@@ -422,7 +423,8 @@ def transcribe_sources(spark: SparkSession, tables_dir: str,
     files = _files(spark, tables_dir, "path", "content")
     listed = _manifest_sources(spark, tables_dir).select("source")
     out = T.transcribe_sources(files, listed, _fetcher(spark, tables_dir), archive_dir,
-                               _opts(recognizer, concurrency=concurrency, on_error=on_error))
+                               _opts(recognizer, concurrency=concurrency, on_error=on_error),
+                               spread_files=True)
     return T.stable(out.select(*T.TRANSCRIPT_COLUMNS))
 
 
@@ -433,7 +435,7 @@ def transcribe_directory(spark: SparkSession, tables_dir: str, folder: str | Non
     files = _files(spark, tables_dir, "path", "content")
     if folder is not None:
         files = C.folder_listing(files, folder)
-    out = T.transcribe_files(files, _opts(recognizer, concurrency=concurrency))
+    out = T.transcribe_files(files, _opts(recognizer, concurrency=concurrency), spread=True)
     return out.select(*T.TRANSCRIPT_COLUMNS)
 
 
@@ -473,7 +475,7 @@ def transcribe_new_files(spark: SparkSession, tables_dir: str, target: str | Non
     """
     saved = _t(spark, tables_dir, TB.FILE_TRANSCRIPTS_SAVED)
     return SV.transcribe_new_files(spark, _files(spark, tables_dir, "path", "content"), saved,
-                                   _opts(recognizer), target)
+                                   _opts(recognizer), target, spread_files=True)
 
 
 # ------------------------------------------------------------ result tables

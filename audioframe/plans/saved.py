@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from audioframe import tables as TB
 from audioframe.operators import transcripts as TR
+from audioframe.operators.arrow_map import spread
 from audioframe.plans import transcribe as T
 
 FILE_TARGET = "file"
@@ -98,13 +99,16 @@ def upsert(spark: SparkSession, fresh: DataFrame, saved: DataFrame, key: str,
 
 
 def transcribe_new_files(spark: SparkSession, files: DataFrame, saved: DataFrame,
-                         opts: T.TranscribeOptions, target: str | None = None) -> DataFrame:
+                         opts: T.TranscribeOptions, target: str | None = None,
+                         spread_files: bool = False) -> DataFrame:
     """Transcribe catalog files whose path is not in the file table, and append their rows.
 
     ``target`` is the file table as a Parquet folder; it is created from
     ``saved`` when None. The new paths are found on path strings only; the
     file contents are then read for those paths alone. Returns the appended
-    rows; a second run over the same data appends nothing.
+    rows; a second run over the same data appends nothing. With
+    ``spread_files`` (for ``files`` read straight from files), the catalog is
+    spread over the cores before its bytes are decoded.
     """
     if target is None:
         target = TB.new_output_dir(spark, "file-transcripts")
@@ -112,6 +116,8 @@ def transcribe_new_files(spark: SparkSession, files: DataFrame, saved: DataFrame
     table = spark.read.parquet(target)
     done = table.select(F.col("audio_path").alias("path"))
     new_paths = files.select("path").join(done, "path", "left_anti")
+    if spread_files:
+        files = spread(files, "path")
     todo = files.join(new_paths, "path", "left_semi")
     rows = T.stable(TR.file_transcripts(T.transcribe_files(todo, opts)))
     rows.write.mode("append").parquet(target)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from audioframe.functions import sources as S
 from audioframe.functions import wav as wavlib
+from audioframe.operators.arrow_map import spread
 from audioframe.operators.audio import prepare_chunks
 from audioframe.operators.recognition import transcribe_chunks
 from audioframe.operators.recognizers import Recognizer
@@ -59,16 +60,17 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def transcribe_media(media: DataFrame, opts: TranscribeOptions) -> DataFrame:
+def transcribe_media(media: DataFrame, opts: TranscribeOptions, spread: bool = False) -> DataFrame:
     """One transcript per media row.
 
     ``media`` has ``source``, ``source_type``, ``absolute_path``,
     ``content`` and ``error`` (set when the media could not be obtained).
     Result columns: source, source_type, absolute_path, transcription,
-    n_chunks, error.
+    n_chunks, error. ``spread`` spreads the media over the cores first; give
+    it only for media read straight from files.
     """
     prepared = prepare_chunks(media, keep=TRANSCRIPT_KEYS, content="content", error="error",
-                              chunk_ms=opts.chunk_ms)
+                              chunk_ms=opts.chunk_ms, spread=spread)
     texts = transcribe_chunks(prepared, opts.recognizer, keep=TRANSCRIPT_KEYS,
                               concurrency=opts.concurrency)
     return transcripts_from_chunks(texts, TRANSCRIPT_KEYS, on_error=opts.on_error)
@@ -81,20 +83,27 @@ def file_media(files: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("error"))
 
 
-def transcribe_files(files: DataFrame, opts: TranscribeOptions) -> DataFrame:
-    """Transcribe every file of a catalog (``path``, ``content``) as a local-file source."""
-    return transcribe_media(file_media(files), opts)
+def transcribe_files(files: DataFrame, opts: TranscribeOptions, spread: bool = False) -> DataFrame:
+    """Transcribe every file of a catalog (``path``, ``content``) as a local-file source.
+
+    ``spread`` is as in :func:`transcribe_media`.
+    """
+    return transcribe_media(file_media(files), opts, spread=spread)
 
 
 def sources_media(sources: DataFrame, files: DataFrame, fetcher: M.Fetcher,
-                  archive_dir: str) -> DataFrame:
+                  archive_dir: str, spread_files: bool = False) -> DataFrame:
     """Media for distinct typed sources, the catalog's files read in place.
 
     File sources found in ``files`` take their bytes from the catalog scan
     itself, so file contents are never shuffled; file sources not found get
     an error row, found by an anti-join on path strings. Links are fetched
-    once each and archived under ``archive_dir`` in the same pass.
+    once each and archived under ``archive_dir`` in the same pass. With
+    ``spread_files`` (for ``files`` read straight from files), the catalog is
+    spread over the cores before its bytes are decoded.
     """
+    if spread_files:
+        files = spread(files, "path")
     paths = sources.filter(F.col("source_type") == S.FILE_TYPE).select("source")
     catalog_paths = files.select(F.col("path").alias("source"))
     found = files.join(paths.withColumnRenamed("source", "path"), "path", "left_semi")
@@ -112,12 +121,13 @@ def sources_media(sources: DataFrame, files: DataFrame, fetcher: M.Fetcher,
 
 
 def catalog_media(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
-                  archive_dir: str) -> DataFrame:
+                  archive_dir: str, spread_files: bool = False) -> DataFrame:
     """Media for every catalog file plus every listed source, each source once.
 
     ``listed`` has a ``source`` column (for example trimmed link-list lines).
     Catalog files are read in place without a join; listed paths missing from
     the catalog get an error row; listed links are fetched once.
+    ``spread_files`` is as in :func:`sources_media`.
     """
     typed_files = catalog.classify_sources(files.select(F.col("path").alias("source")))
     file_paths = typed_files.filter(F.col("source_type") == S.FILE_TYPE)
@@ -136,10 +146,17 @@ def catalog_media(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
     remote = archived.select("source", F.lit(S.LINK_TYPE).alias("source_type"),
                              "absolute_path", "content", "error")
     local = files.filter(S.source_type("path") == S.FILE_TYPE)
+    if spread_files:
+        local = spread(local, "path")
     return file_media(local).unionByName(missing).unionByName(remote)
 
 
 def transcribe_sources(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
-                       archive_dir: str, opts: TranscribeOptions) -> DataFrame:
-    """One transcript per distinct source of a file catalog and a list of sources."""
-    return transcribe_media(catalog_media(files, listed, fetcher, archive_dir), opts)
+                       archive_dir: str, opts: TranscribeOptions,
+                       spread_files: bool = False) -> DataFrame:
+    """One transcript per distinct source of a file catalog and a list of sources.
+
+    ``spread_files`` is as in :func:`sources_media`.
+    """
+    media = catalog_media(files, listed, fetcher, archive_dir, spread_files=spread_files)
+    return transcribe_media(media, opts)

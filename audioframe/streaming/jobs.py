@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from audioframe import tables as TB
 from audioframe.functions import replies as R
 from audioframe.operators import transcripts as TR
+from audioframe.operators.arrow_map import spread
 from audioframe.operators.recognizers import LevelRecognizer, Recognizer
 from audioframe.plans import transcribe as T
 from audioframe.sources import catalog as C
@@ -90,7 +91,7 @@ def transcribe_intake(spark: SparkSession, files: DataFrame, paths: StreamPaths,
     """A stream writer that transcribes each arriving file once and appends its row."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("path", "content")
+        batch = spread(batch.select("path", "content"), "path")
         done = _written(spark, paths.output)
         if done is not None:
             batch = batch.join(done.select(F.col("source").alias("path")), "path", "left_anti")
@@ -125,7 +126,7 @@ def transcribe_manifest_lines(spark: SparkSession, lines: DataFrame, files: Data
         done = _written(spark, paths.output)
         if done is not None:
             sources = sources.join(done.select("source"), "source", "left_anti")
-        media = T.sources_media(sources, files, fetcher, archive_dir)
+        media = T.sources_media(sources, files, fetcher, archive_dir, spread_files=True)
         rows = T.transcribe_media(media, T.TranscribeOptions(recognizer))
         _append(rows.select(*T.TRANSCRIPT_COLUMNS), paths.output, batch_id)
 
