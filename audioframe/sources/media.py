@@ -25,10 +25,12 @@ from audioframe.functions import sources as S
 from audioframe.operators.arrow_map import map_rows
 from audioframe.tables import local_path
 
-# Join hint for sides that carry media bytes. Size estimates of such sides
-# are unreliable (bytes made by Python stages are invisible to the optimizer),
-# so they are never broadcast; they cross at most one shuffle.
-NO_BROADCAST = "merge"
+# Join hint for the narrow side of a join whose other side carries media
+# bytes. Size estimates of byte columns are unreliable (bytes made by Python
+# stages are invisible to the optimizer), so such joins never broadcast:
+# both sides are shuffled once, the narrow side is hashed, and the rows with
+# bytes stream past it without being sorted or held.
+BUILD_NARROW = "shuffle_hash"
 
 # Error messages of the media branches.
 MISSING_FILE = "file not found"
@@ -56,7 +58,7 @@ def load_audio_files(sources: DataFrame, files: DataFrame, path: str = "path",
     file get null content and an error; empty files load as empty content.
     """
     f = files.select(F.col(path).alias("_path"), F.col(content).alias("content"))
-    out = sources.join(f.hint(NO_BROADCAST), sources["source"] == f["_path"], "left") \
+    out = sources.hint(BUILD_NARROW).join(f, sources["source"] == f["_path"], "left") \
         .drop("_path")
     return out.withColumn("n_bytes", F.length("content").cast("long")) \
               .withColumn("error", F.when(F.col("content").isNull(), F.lit(MISSING_FILE)))
@@ -78,7 +80,8 @@ class RecordedFetcher(Fetcher):
     ``content_type`` and ``content``. The media of a link is its latest
     attempt with status 200, by ``fetched_at`` then ``fetch_id``. Attempts
     are ranked on their narrow columns; content is joined only to the winning
-    attempt of each requested link, by a shuffle join, never a broadcast.
+    attempt of each requested link, by a shuffle join that hashes the links
+    and streams the contents, never a broadcast.
     """
 
     downloads: DataFrame
@@ -98,8 +101,8 @@ class RecordedFetcher(Fetcher):
     def fetch(self, links: DataFrame) -> DataFrame:
         tried = self.attempts(links.select("source"))
         got = self.downloads.select("fetch_id", "content", "content_type", "fetched_at")
-        won = tried.filter(F.col("_win").isNotNull()) \
-            .join(got.hint(NO_BROADCAST), tried["_win"] == got["fetch_id"], "inner") \
+        won = tried.filter(F.col("_win").isNotNull()).hint(BUILD_NARROW) \
+            .join(got, tried["_win"] == got["fetch_id"], "inner") \
             .select("source", "content", "content_type", "fetched_at", "n_attempts",
                     "last_status", F.lit(None).cast("string").alias("error"))
         lost = tried.filter(F.col("_win").isNull()).select(
@@ -247,8 +250,8 @@ def route_media(sources: DataFrame, files: DataFrame, fetcher: Fetcher) -> DataF
     paths = sources.filter(F.col("source_type") == S.FILE_TYPE)
     fetched = fetch_remote_audio(links, fetcher).select(
         "source", "content", "content_type", "error")
-    fetched = links.select("source", "source_type") \
-        .join(fetched.hint(NO_BROADCAST), "source", "left") \
+    fetched = links.select("source", "source_type").hint(BUILD_NARROW) \
+        .join(fetched, "source", "left") \
         .withColumn("route", F.lit("fetch"))
     loaded = load_audio_files(paths.select("source", "source_type"), files).select(
         "source", "source_type", "content", F.lit(None).cast("string").alias("content_type"),
