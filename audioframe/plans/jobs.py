@@ -196,6 +196,12 @@ def media_provenance(spark: SparkSession, tables_dir: str,
     return T.stable(out.withColumn("is_archived", F.col("source_type") == S.LINK_TYPE))
 
 
+def download_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily fetch traffic from the download log, to size the fetch stage."""
+    d = _t(spark, tables_dir, TB.DOWNLOADS).select("url", "fetched_at", "http_status", "content")
+    return M.download_volume(d)
+
+
 def unavailable_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of the link lists that no fetch attempt ever returned with status 200."""
     lines = C.classify_sources(_manifest_sources(spark, tables_dir).select("source"))

@@ -270,3 +270,29 @@ def unavailable_links(links: DataFrame, downloads: DataFrame) -> DataFrame:
     tried = RecordedFetcher(downloads).attempts(listed)
     return tried.filter(F.col("_win").isNull()).select(
         "source", "n_attempts", "last_status", F.col("n_manifest_lines").cast("long"))
+
+
+def download_volume(downloads: DataFrame) -> DataFrame:
+    """Fetch traffic per UTC day: attempts, successes, links tried and fetched, bytes fetched.
+
+    ``downloads`` is a fetch log (``url``, ``fetched_at``, ``http_status``,
+    ``content``). A success is an attempt with status 200; ``n_bytes`` sums
+    the content length of successes. Attempts are first combined per day
+    and link, so the distinct-link counts are exact and a link that was
+    tried very often is pre-aggregated before the shuffle by day.
+    """
+    micros_per_day = 86_400_000_000
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / micros_per_day).cast("int"))
+    ok = F.col("http_status") == 200
+    per_link = downloads.select("url", day.alias("day"), F.coalesce(ok, F.lit(False)).alias("ok"),
+                                F.length("content").alias("size")) \
+        .groupBy("day", "url").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col("ok"), 1)).alias("n_ok"),
+            F.sum(F.when(F.col("ok"), F.col("size"))).alias("size"))
+    return per_link.groupBy("day").agg(
+        F.sum("n").cast("long").alias("n_attempts"),
+        F.sum("n_ok").cast("long").alias("n_ok"),
+        F.count(F.lit(1)).alias("n_links"),
+        F.count(F.when(F.col("n_ok") > 0, 1)).alias("n_links_ok"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("n_bytes"))
