@@ -121,3 +121,31 @@ def test_chunk_length_must_be_whole_frames():
             W.chunk_frames(bad)
     with pytest.raises(ValueError):
         W.chunk_frames(1, 44100)
+
+
+@pytest.mark.parametrize("rate", [8000, 11025, 22050, 32000, 44100, 48000, 96000])
+def test_matrix_resampler_agrees_with_per_frame_gather(rate):
+    rng = np.random.default_rng(rate)
+    n = rate * 2 + 13
+    x = rng.normal(0, 8000, n).astype(np.float32)
+    r = W.Resampler(rate)
+    assert r.bank is not None
+    m = W.resampled_length(n, rate)
+    for j0, j1 in [(0, m), (7, m - 5), (m // 3, m // 3 + 1), (m - 1, m)]:
+        s0, s1 = r.input_span(j0, j1)
+        lo, hi = max(0, s0), min(n, s1)
+        fast = r.run(x[lo:hi], lo, n, j0, j1)
+        bank, r.bank = r.bank, None
+        slow = r.run(x[lo:hi], lo, n, j0, j1)
+        r.bank = bank
+        assert fast.shape == slow.shape == (j1 - j0,)
+        assert np.abs(fast - slow).max() < 0.05
+
+
+def test_rate_pairs_with_a_huge_tap_bank_use_the_gather_path():
+    r = W.Resampler(44056)
+    assert r.bank is None
+    data = script_wav(SCRIPT, 44056, 1, 16)
+    info = W.parse_wav(data)
+    out = np.concatenate([s for _, _, _, s in W.iter_chunks(data, info)])
+    assert len(out) == W.resampled_length(info.n_frames, 44056)
