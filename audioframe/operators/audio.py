@@ -354,9 +354,97 @@ def _prepare_row(chunk_ms):
     return fn
 
 
+_SEGMENT_FIELDS = _fields(("_seg", _INT), ("_c0", _INT), ("_c1", _INT), ("_f0", _LONG),
+                         ("_rate", _INT), ("_channels", _INT), ("_bits", _INT),
+                         ("_frames", _LONG), ("_slice", _BIN), ("error", _STR))
+_SEGMENT_INPUTS = [f.name for f in _SEGMENT_FIELDS]
+
+
+def _segment_row(chunk_ms, per_segment):
+    w = wavlib.chunk_frames(chunk_ms)
+    none = (None,) * (len(_SEGMENT_FIELDS) - 1)
+
+    def fn(content, upstream_error):
+        if upstream_error is not None:
+            yield none + (upstream_error,)
+            return
+        if content is None:
+            yield none + ("no media",)
+            return
+        try:
+            info = wavlib.parse_wav(content)
+        except wavlib.WavError as e:
+            yield none + (_error_text(e),)
+            return
+        n = wavlib.resampled_length(info.n_frames, info.sample_rate)
+        if n == 0:
+            yield none + (None,)
+            return
+        resampler = None if info.sample_rate == wavlib.TARGET_RATE \
+            else wavlib.Resampler(info.sample_rate)
+        n_chunks = -(-n // w)
+        fb = info.frame_bytes
+        for seg, c0 in enumerate(range(0, n_chunks, per_segment)):
+            c1 = min(c0 + per_segment, n_chunks)
+            j0, j1 = c0 * w, min(c1 * w, n)
+            f0, f1 = (j0, j1) if resampler is None else resampler.input_span(j0, j1)
+            f0, f1 = max(0, f0), min(info.n_frames, f1)
+            piece = bytes(memoryview(content)[info.data_offset + f0 * fb:info.data_offset + f1 * fb])
+            yield (seg, c0, c1, f0, info.sample_rate, info.channels, info.bits, info.n_frames,
+                   piece, None)
+    return fn
+
+
+def _segment_chunks_row(chunk_ms):
+    w = wavlib.chunk_frames(chunk_ms)
+    resamplers: dict[int, wavlib.Resampler] = {}
+
+    def fn(seg, c0, c1, f0, rate, channels, bits, frames, piece, error):
+        if c0 is None:
+            yield (None, None, None, None, None, error)
+            return
+        fb = channels * bits // 8
+        # The piece holds frames from f0 on; offsets are counted from the recording's start.
+        info = wavlib.WavInfo(rate, channels, bits, -f0 * fb, frames * fb)
+        resampler = None
+        if rate != wavlib.TARGET_RATE:
+            resampler = resamplers.get(rate) or resamplers.setdefault(rate, wavlib.Resampler(rate))
+        n = wavlib.resampled_length(frames, rate)
+        for i in range(c0, c1):
+            j0 = i * w
+            j1 = min(j0 + w, n)
+            body = wavlib.encode_wav(wavlib.mono16k_range(piece, info, j0, j1, resampler))
+            yield (i, j0 * 1000 // wavlib.TARGET_RATE, j1 * 1000 // wavlib.TARGET_RATE,
+                   len(body), body, None)
+    return fn
+
+
+def prepare_segmented(media: DataFrame, keep: Sequence[str], content: str, error: str,
+                      chunk_ms: int, segment_chunks: int) -> DataFrame:
+    """``prepare_chunks`` for long recordings: cut them up first, then prepare the pieces anywhere.
+
+    A cheap pass reads each header and cuts the samples into byte slices of
+    ``segment_chunks`` chunks each, with the few frames around them that the
+    resampler reads. The slices are shuffled by recording and segment, so
+    the pieces of one long recording are prepared in many tasks at once. The
+    chunks are the same, byte for byte, as those of the one-pass path, because
+    each is computed from the same frames. This costs one shuffle of the
+    recordings' bytes, so it suits inputs where a few recordings hold much of
+    the audio.
+    """
+    if segment_chunks < 1:
+        raise ValueError("segment_chunks must be at least 1")
+    segments = map_rows(media, keep, [content, error], _SEGMENT_FIELDS,
+                        fn=_segment_row(chunk_ms, segment_chunks))
+    spread_out = segments.repartition(F.col(keep[0]), F.col("_seg"))
+    return map_rows(spread_out, keep, _SEGMENT_INPUTS, PREPARED_FIELDS,
+                    fn=_segment_chunks_row(chunk_ms))
+
+
 def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "content",
                    error: str | None = None,
-                   chunk_ms: int = wavlib.DEFAULT_CHUNK_MS, spread: bool = False) -> DataFrame:
+                   chunk_ms: int = wavlib.DEFAULT_CHUNK_MS, spread: bool = False,
+                   segment_chunks: int | None = None) -> DataFrame:
     """Turn each recording into recogniser-ready WAV chunks in one pass.
 
     Decodes, resamples to 16 kHz, downmixes to mono, cuts ``chunk_ms`` pieces
@@ -366,12 +454,16 @@ def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "conten
     recording with no frames gives one placeholder row with a null
     ``chunk_index``; an undecodable one, or a row whose ``error`` column is
     already set, gives one such row with ``error`` set. ``spread`` is as in
-    :func:`probe_audio`.
+    :func:`probe_audio`. With ``segment_chunks``, recordings are first cut
+    into pieces of that many chunks and the pieces are prepared in parallel
+    (see :func:`prepare_segmented`); the rows are the same.
     """
     chunk_frames(chunk_ms)
     src = media
     if error is None:
         src = media.withColumn("_upstream_error", F.lit(None).cast("string"))
         error = "_upstream_error"
+    if segment_chunks is not None:
+        return prepare_segmented(src, keep, content, error, chunk_ms, segment_chunks)
     return map_rows(src, keep, [content, error], PREPARED_FIELDS, fn=_prepare_row(chunk_ms),
                     spread_key=keep[0] if spread else None)

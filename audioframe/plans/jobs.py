@@ -74,8 +74,10 @@ def _fetcher(spark, tables_dir) -> M.RecordedFetcher:
 
 
 def _opts(recognizer: Recognizer | None, chunk_ms: int = wavlib.DEFAULT_CHUNK_MS,
-          concurrency: int | None = None, on_error: str = "keep") -> T.TranscribeOptions:
-    return T.TranscribeOptions(recognizer or LevelRecognizer(), chunk_ms, concurrency, on_error)
+          concurrency: int | None = None, on_error: str = "keep",
+          segment_chunks: int | None = None) -> T.TranscribeOptions:
+    return T.TranscribeOptions(recognizer or LevelRecognizer(), chunk_ms, concurrency, on_error,
+                               segment_chunks)
 
 
 # ------------------------------------------------------------------ sources
@@ -267,10 +269,16 @@ def explode_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_chunks(spark: SparkSession, tables_dir: str,
-                   chunk_ms: int = wavlib.DEFAULT_CHUNK_MS) -> DataFrame:
-    """Every intake file as recogniser-ready WAV chunks, in one pass per file."""
+                   chunk_ms: int = wavlib.DEFAULT_CHUNK_MS,
+                   segment_chunks: int | None = None) -> DataFrame:
+    """Every intake file as recogniser-ready WAV chunks.
+
+    One pass per file by default; with ``segment_chunks``, long files are cut
+    into pieces of that many chunks that are prepared in parallel.
+    """
     files = _files(spark, tables_dir, "path", "content").withColumnRenamed("path", "source")
-    return A.prepare_chunks(files, ["source"], chunk_ms=chunk_ms, spread=True).select(
+    return A.prepare_chunks(files, ["source"], chunk_ms=chunk_ms, spread=segment_chunks is None,
+                            segment_chunks=segment_chunks).select(
         "source", "chunk_index", "start_ms", "end_ms", "n_bytes", "wav", "error")
 
 
@@ -419,18 +427,21 @@ def transcribe_sources(spark: SparkSession, tables_dir: str,
                        recognizer: Recognizer | None = None,
                        archive_dir: str | None = None,
                        concurrency: int | None = None,
-                       on_error: str = "keep") -> DataFrame:
+                       on_error: str = "keep",
+                       segment_chunks: int | None = None) -> DataFrame:
     """One transcript per distinct source of the intake catalog and the link lists.
 
     The result is checkpointed, so writing it to several outputs recognises
-    each chunk once.
+    each chunk once. ``segment_chunks`` splits long recordings (see
+    :class:`audioframe.plans.transcribe.TranscribeOptions`).
     """
     archive_dir = archive_dir or TB.archive_dir(spark)
     files = _files(spark, tables_dir, "path", "content")
     listed = _manifest_sources(spark, tables_dir).select("source")
     out = T.transcribe_sources(files, listed, _fetcher(spark, tables_dir), archive_dir,
-                               _opts(recognizer, concurrency=concurrency, on_error=on_error),
-                               spread_files=True)
+                               _opts(recognizer, concurrency=concurrency, on_error=on_error,
+                                     segment_chunks=segment_chunks),
+                               spread_files=segment_chunks is None)
     return T.stable(out.select(*T.TRANSCRIPT_COLUMNS))
 
 

@@ -41,12 +41,16 @@ class TranscribeOptions:
     ``concurrency`` caps simultaneous recogniser calls by spreading chunks
     over that many tasks; None recognises chunks where they were prepared.
     ``on_error`` is 'keep' (error rows) or 'fail' (fail the job).
+    ``segment_chunks`` cuts recordings into pieces of that many chunks and
+    prepares the pieces in parallel, for inputs where a few long recordings
+    hold much of the audio; None prepares each recording where it was read.
     """
 
     recognizer: Recognizer
     chunk_ms: int = wavlib.DEFAULT_CHUNK_MS
     concurrency: int | None = None
     on_error: str = "keep"
+    segment_chunks: int | None = None
 
 
 def stable(df: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def transcribe_media(media: DataFrame, opts: TranscribeOptions, spread: bool = F
     it only for media read straight from files.
     """
     prepared = prepare_chunks(media, keep=TRANSCRIPT_KEYS, content="content", error="error",
-                              chunk_ms=opts.chunk_ms, spread=spread)
+                              chunk_ms=opts.chunk_ms, spread=spread,
+                              segment_chunks=opts.segment_chunks)
     texts = transcribe_chunks(prepared, opts.recognizer, keep=TRANSCRIPT_KEYS,
                               concurrency=opts.concurrency)
     return transcripts_from_chunks(texts, TRANSCRIPT_KEYS, on_error=opts.on_error)

@@ -163,6 +163,23 @@ def test_prepare_chunks_offsets_and_sizes(spark, catalog):
     assert len(zero) == 1 and zero[0]["chunk_index"] is None and zero[0]["error"] is None
 
 
+@pytest.mark.parametrize("chunk_ms,segment_chunks", [(5000, 1), (5000, 3), (30000, 1)])
+def test_segmented_preparation_gives_the_same_chunks(spark, catalog, chunk_ms, segment_chunks):
+    media = catalog.withColumnRenamed("path", "source")
+
+    def rows(df):
+        return sorted(((r["source"], r["chunk_index"] if r["chunk_index"] is not None else -1),
+                       (r["start_ms"], r["end_ms"], r["n_bytes"],
+                        bytes(r["wav"]) if r["wav"] is not None else None, r["error"]))
+                      for r in df.collect())
+
+    one_pass = A.prepare_chunks(media, ["source"], chunk_ms=chunk_ms)
+    segmented = A.prepare_chunks(media, ["source"], chunk_ms=chunk_ms,
+                                 segment_chunks=segment_chunks)
+    a, b = rows(one_pass), rows(segmented)
+    assert len(a) == len(b) and a == b
+
+
 def test_sql_cutting_matches_fused_preparation(spark, catalog):
     mono = A.to_mono16k(catalog, ["path"]).filter(F.col("error").isNull()).drop("error")
     wavs = A.wav_header_fields(A.encode_wav_chunks(A.chunk_audio(mono)))
