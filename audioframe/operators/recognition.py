@@ -18,7 +18,7 @@ from audioframe.functions import replies
 from audioframe.operators.arrow_map import map_rows
 from audioframe.operators.recognizers import Recognizer
 
-# The reference concurrency: three recogniser calls at a time.
+# Default cap on simultaneous recogniser calls when a run asks for balancing.
 DEFAULT_CONCURRENCY = 3
 
 _REPLY_FIELDS = [T.StructField("_sent", T.BooleanType(), True),
