@@ -77,3 +77,29 @@ def test_spread_adds_no_shuffle_when_a_scan_has_enough_partitions(spark):
     spread = AM.spread(few, "path")
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r["id"] for r in spread.collect()) == list(range(64))
+
+
+def test_download_volume_counts_a_hot_link_exactly(spark):
+    day = datetime.datetime(2026, 3, 1, 23, 59)
+    rows = [(i, "https://youtu.be/hot", day + datetime.timedelta(minutes=i % 3),
+             200 if i % 4 == 0 else 503, b"x" * (i % 5) if i % 4 == 0 else None)
+            for i in range(40)]
+    rows += [(100, "https://youtu.be/cold", day, None, None),
+             (101, "https://youtu.be/cold", day, 200, None),
+             (102, "clips/a.wav", day + datetime.timedelta(hours=1), 404, b"ignored")]
+    downloads = spark.createDataFrame(
+        rows, "fetch_id long, url string, fetched_at timestamp, http_status int, content binary")
+    got = {r["day"]: tuple(r)[1:] for r in M.download_volume(downloads).collect()}
+    want = {}
+    for _, url, at, status, content in rows:
+        d = at.date()
+        n, ok, links, ok_links, size = want.get(d, (0, 0, set(), set(), 0))
+        links.add(url)
+        if status == 200:
+            ok += 1
+            ok_links.add(url)
+            size += len(content or b"")
+        want[d] = (n + 1, ok, links, ok_links, size)
+    want = {d: (n, ok, len(links), len(ok_links), size)
+            for d, (n, ok, links, ok_links, size) in want.items()}
+    assert got == want
