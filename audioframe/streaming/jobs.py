@@ -31,6 +31,10 @@ from audioframe.sources import media as M
 
 BATCH_COLUMN = "batch_id"
 WINDOW = "10 minutes"
+# Chunk rows of the reply-assembly stream are filed by a hash bucket of their
+# source, so a batch rereads only the buckets of the sources it touched.
+SOURCE_BUCKETS = 256
+BUCKET_COLUMN = "source_bucket"
 
 
 @dataclass(frozen=True)
@@ -177,18 +181,31 @@ def current_transcripts(chunks: DataFrame) -> DataFrame:
 def assemble_replies(spark: SparkSession, replies: DataFrame, paths: StreamPaths):
     """A stream writer that keeps every source's transcript current.
 
-    Each batch writes the chunks whose last attempt changed, then the new
-    transcripts of the sources they belong to.
+    Each batch writes the chunks whose last attempt changed, filed by a hash
+    bucket of their source, then the new transcripts of the sources they
+    belong to. To rebuild those transcripts it reads back only the buckets
+    the batch touched (at most ``SOURCE_BUCKETS`` bucket numbers pass
+    through the driver), so a batch's cost follows the sources it touched
+    rather than the whole history of the stream.
     """
     chunks_out = paths.output.rstrip("/") + "/chunks"
     transcripts_out = paths.output.rstrip("/") + "/transcripts"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.xxhash64("source"), F.lit(SOURCE_BUCKETS)).cast("int")
         updated = batch.select("source", "chunk_index", "last.attempt", "last.reply_id",
-                               "last.text", "last.error_kind")
-        updated.write.mode("overwrite").parquet(f"{chunks_out}/{BATCH_COLUMN}={batch_id}")
-        touched = updated.select("source").distinct()
-        chunks = spark.read.parquet(chunks_out).join(touched, "source", "left_semi")
+                               "last.text", "last.error_kind", bucket.alias(BUCKET_COLUMN))
+        batch_dir = f"{chunks_out}/{BATCH_COLUMN}={batch_id}"
+        updated.repartition(BUCKET_COLUMN).write.mode("overwrite") \
+            .partitionBy(BUCKET_COLUMN).parquet(batch_dir)
+        written = _written(spark, batch_dir)
+        if written is None:
+            return
+        buckets = [r[0] for r in written.select(BUCKET_COLUMN).distinct().collect()]
+        touched = written.select("source").distinct()
+        chunks = spark.read.parquet(chunks_out) \
+            .filter(F.col(BUCKET_COLUMN).isin(buckets)) \
+            .join(touched, "source", "left_semi")
         _append(current_transcripts(chunks), transcripts_out, batch_id)
 
     return chunk_updates(replies).writeStream.outputMode("update").foreachBatch(per_batch) \
