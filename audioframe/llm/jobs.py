@@ -13,6 +13,7 @@ from audioframe.llm.language_id import fit_languages, identify_languages
 from audioframe.llm.mixing import mix_sources, reading_order
 from audioframe.llm.near_duplicates import near_duplicates
 from audioframe.llm.quality_classifier import fit_quality, score_quality
+from audioframe.llm.repeated_passages import remove_repeats
 from audioframe.llm.sharding import kd_shards
 from audioframe.llm.token_counts import token_counts
 from audioframe.llm.toxicity import fit_toxicity, score_toxicity
@@ -68,6 +69,14 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings that an earlier one holds."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["begin"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 16) -> DataFrame:
     """All documents dealt to shards of near-equal bytes."""
     rows = kd_shards(read_table(spark, tables_dir, "documents"), shards=shards)
