@@ -30,8 +30,14 @@ def _col(c: str | Column) -> Column:
 
 
 def body_map(body: str | Column) -> Column:
-    """The body parsed as a JSON object of strings; null when it is not one."""
-    return F.from_json(_col(body), "map<string,string>")
+    """The body parsed as one JSON object of strings; null when it is anything else.
+
+    It is parsed as the only element of an array, because the parser would
+    stop after a first object and ignore what follows it.
+    """
+    objects = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
 
 
 def error_kind(status: str | Column, body: str | Column) -> Column:
@@ -47,14 +53,6 @@ def error_kind(status: str | Column, body: str | Column) -> Column:
             .otherwise(F.lit(None).cast("string")))
 
 
-def reply_text(status: str | Column, body: str | Column) -> Column:
-    """The transcription of an ok reply (possibly null); null for an error reply."""
-    s = _col(status)
-    m = body_map(body)
-    ok = (s == 200) & m.isNotNull() & F.map_contains_key(m, TEXT_FIELD)
-    return F.when(ok, F.element_at(m, F.lit(TEXT_FIELD)))
-
-
 def parsed_reply(status: str | Column, body: str | Column, text: str = "text",
                  kind: str = "error_kind") -> list[Column]:
     """``text`` and ``error_kind`` columns of a reply, sharing one parse of the body."""

@@ -40,12 +40,8 @@ _KAISER_BETA = 8.0
 _PASS_FRACTION = 0.92
 # Output frames computed per vectorised step, bounding the temporary arrays.
 _BLOCK_FRAMES = 1 << 15
-# Largest tap bank (input window times output phases) worth a matrix product.
-_MAX_BANK_ENTRIES = 1 << 20
-
-
-class NeedMoreBytes(Exception):
-    """The header continues past the bytes given; retry with the whole file."""
+# Filter phases of one matrix product.
+_BANK_PHASES = 256
 
 
 class WavError(ValueError):
@@ -73,16 +69,14 @@ class WavInfo:
         return self.data_len // self.frame_bytes
 
 
-def parse_wav(data: bytes | memoryview, total_len: int | None = None) -> WavInfo:
+def parse_wav(data: bytes | memoryview) -> WavInfo:
     """Read the header of a RIFF/WAVE file holding integer PCM.
 
     Chunks other than "fmt " and "data" (LIST and the like) are skipped. A
     data chunk that declares more bytes than the file holds is read as far as
-    it goes. ``data`` may be only the first bytes of a file of ``total_len``
-    bytes; :class:`NeedMoreBytes` is raised when the header runs past them.
+    it goes.
     """
-    have = len(data)
-    n = have if total_len is None else total_len
+    n = len(data)
     if n == 0:
         raise WavError(REASON_EMPTY, "no bytes")
     if bytes(data[:4]) != b"RIFF":
@@ -92,8 +86,6 @@ def parse_wav(data: bytes | memoryview, total_len: int | None = None) -> WavInfo
     pos = 12
     fmt = None
     while pos + 8 <= n:
-        if pos + 48 > have and have < n:
-            raise NeedMoreBytes(pos)
         cid = bytes(data[pos:pos + 4])
         size = int.from_bytes(data[pos + 4:pos + 8], "little")
         body = pos + 8
@@ -183,25 +175,26 @@ class Resampler:
         h = 2 * fc * np.sinc(2 * fc * d) * w
         h /= h.sum(axis=1, keepdims=True)
         self.taps = h.astype(np.float32)
-        self.bank = self._tap_bank()
+        self.banks = self._tap_banks()
 
-    def _tap_bank(self) -> np.ndarray | None:
-        """Taps laid out so that one matrix product computes ``up`` outputs per input window.
+    def _tap_banks(self) -> list[tuple[int, np.ndarray]]:
+        """Taps laid out so that matrix products compute ``up`` outputs per input window.
 
         Output ``q * up + r`` reads input from ``q * down + (r * down) // up``
-        with the filter phase ``(r * down) % up``. Row ``q`` of a sliding view
-        with stride ``down`` holds every input those ``up`` outputs read, so
-        ``window @ bank`` gives them all. None when the bank would be too large
-        for the rate pair, in which case outputs are gathered one by one.
+        with the filter phase ``(r * down) % up``. A bank holds neighbouring
+        outputs of a window: its offset in the window and, per output, the
+        taps of every input that the bank reads.
         """
-        span = self.down + 2 * self.half - 1
-        if span * self.up > _MAX_BANK_ENTRIES:
-            return None
-        bank = np.zeros((span, self.up), dtype=np.float32)
-        for r in range(self.up):
-            c, phase = divmod(r * self.down, self.up)
-            bank[c:c + 2 * self.half, r] = self.taps[phase]
-        return bank
+        banks = []
+        for r0 in range(0, self.up, _BANK_PHASES):
+            r1 = min(self.up, r0 + _BANK_PHASES)
+            lead = r0 * self.down // self.up
+            bank = np.zeros(((r1 - 1) * self.down // self.up - lead + 2 * self.half, r1 - r0), dtype=np.float32)
+            for r in range(r0, r1):
+                c, phase = divmod(r * self.down, self.up)
+                bank[c - lead:c - lead + 2 * self.half, r - r0] = self.taps[phase]
+            banks.append((lead, bank))
+        return banks
 
     def input_span(self, j0: int, j1: int) -> tuple[int, int]:
         """Input frames needed for output frames ``[j0, j1)``."""
@@ -214,23 +207,7 @@ class Resampler:
 
         Positions before 0 or at and after ``n_in`` repeat the edge samples.
         """
-        if self.bank is not None:
-            return self._run_bank(x, x_start, n_in, j0, j1)
-        out = np.empty(j1 - j0, dtype=np.float32)
-        for a in range(j0, j1, _BLOCK_FRAMES):
-            b = min(j1, a + _BLOCK_FRAMES)
-            j = np.arange(a, b, dtype=np.int64)
-            num = j * self.down
-            base = num // self.up
-            phase = num % self.up
-            idx = base[:, None] + self.offsets[None, :]
-            np.clip(idx, 0, n_in - 1, out=idx)
-            idx -= x_start
-            out[a - j0:b - j0] = np.einsum("bt,bt->b", self.taps[phase], x[idx])
-        return out
-
-    def _run_bank(self, x: np.ndarray, x_start: int, n_in: int, j0: int, j1: int) -> np.ndarray:
-        span = self.bank.shape[0]
+        span = self.banks[-1][0] + len(self.banks[-1][1])
         rows = max(1, _BLOCK_FRAMES // self.up)
         parts = []
         for q0 in range(j0 // self.up, -(-j1 // self.up), rows):
@@ -242,7 +219,8 @@ class Resampler:
             np.clip(pos, x_start, x_start + len(x) - 1, out=pos)
             pos -= x_start
             windows = np.lib.stride_tricks.sliding_window_view(x[pos], span)[::self.down]
-            parts.append((windows[:q1 - q0] @ self.bank).reshape(-1))
+            parts.append(np.concatenate([windows[:q1 - q0, a:a + len(bank)] @ bank for a, bank in self.banks],
+                                        axis=1).reshape(-1))
         out = np.concatenate(parts) if parts else np.empty(0, dtype=np.float32)
         lead = j0 - (j0 // self.up) * self.up
         return out[lead:lead + (j1 - j0)]

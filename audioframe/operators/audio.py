@@ -26,9 +26,6 @@ from audioframe.functions import wav as wavlib
 from audioframe.functions.sources import idiv
 from audioframe.operators.arrow_map import map_rows
 
-# Bytes of a file sent to Python when only its header is needed.
-HEADER_PREFIX_BYTES = 1 << 16
-
 _INT = T.IntegerType()
 _LONG = T.LongType()
 _STR = T.StringType()
@@ -47,45 +44,26 @@ def _error_text(e: wavlib.WavError) -> str:
 
 _PROBE_FIELDS = _fields(("sample_rate", _INT), ("channels", _INT), ("bits", _INT),
                         ("n_frames", _LONG), ("reason", _STR), ("error", _STR))
-_NEED_MORE = "need_more_bytes"
 
 
-def _probe_row(head, total):
+def _probe_row(content):
     try:
-        info = wavlib.parse_wav(head, total)
-    except wavlib.NeedMoreBytes:
-        yield (None, None, None, None, _NEED_MORE, None)
-        return
+        info = wavlib.parse_wav(content if content is not None else b"")
     except wavlib.WavError as e:
         yield (None, None, None, None, e.reason, _error_text(e))
         return
     yield (info.sample_rate, info.channels, info.bits, info.n_frames, None, None)
 
 
-def probe_audio(df: DataFrame, key: str, keep: Sequence[str] = (),
-                content: str = "content",
-                prefix_bytes: int = HEADER_PREFIX_BYTES, spread: bool = False) -> DataFrame:
+def probe_audio(df: DataFrame, keep: Sequence[str], content: str = "content") -> DataFrame:
     """Header facts of every file without decoding its samples.
 
     Adds ``sample_rate``, ``channels``, ``bits``, ``n_frames``, and for files
     that cannot be decoded a ``reason`` code (``empty``, ``not_wav``,
-    ``bad_header``, ``unsupported``) and an ``error`` message. Only the first
-    ``prefix_bytes`` of each file go to Python; the rare file whose header
-    runs further is probed again with all its bytes, found by the unique
-    ``key`` column. With ``spread`` (for ``df`` read straight from files),
-    the header prefixes are spread over the cores first (see ``spread``).
+    ``bad_header``, ``unsupported``) and an ``error`` message. Each header is
+    read in the task that read the file, so no media byte is shuffled.
     """
-    cols = list(dict.fromkeys([key, *keep]))
-    head = df.select(*cols, F.substring(F.col(content), 1, prefix_bytes).alias("_head"),
-                     F.length(F.col(content)).cast("long").alias("_total"))
-    first = map_rows(head, cols, ["_head", "_total"], _PROBE_FIELDS, fn=_probe_row,
-                     spread_key=key if spread else None)
-    done = first.filter(F.col("reason").isNull() | (F.col("reason") != _NEED_MORE))
-    again_keys = first.filter(F.col("reason") == _NEED_MORE).select(key)
-    full = df.join(again_keys, key, "left_semi").select(
-        *cols, F.col(content).alias("_head"), F.length(F.col(content)).cast("long").alias("_total"))
-    second = map_rows(full, cols, ["_head", "_total"], _PROBE_FIELDS, fn=_probe_row)
-    return done.unionByName(second)
+    return map_rows(df, keep, [content], _PROBE_FIELDS, fn=_probe_row)
 
 
 # --------------------------------------------------------------- decoding

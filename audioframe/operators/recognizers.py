@@ -16,8 +16,6 @@ import random
 import time
 from dataclasses import dataclass, field
 
-import numpy as np
-
 from audioframe.functions import wav as wavlib
 
 
@@ -96,7 +94,7 @@ class _HttpSession:
                                       files={"audio": ("chunk.wav", wav, "audio/wav")},
                                       timeout=self.cfg.timeout_s)
                 status, body = r.status_code, r.text
-            except (requests.ConnectionError, requests.Timeout):
+            except requests.RequestException:
                 status, body = None, None
             if status is not None and status != 429 and not 500 <= status <= 599:
                 return status, body, attempt
@@ -106,8 +104,3 @@ class _HttpSession:
 
     def close(self):
         self.session.close()
-
-
-def level_text_of(samples: np.ndarray) -> str:
-    """The level reading of 16 kHz mono samples (what :class:`LevelRecognizer` returns)."""
-    return wavlib.level_script(samples, wavlib.TARGET_RATE)

@@ -226,6 +226,24 @@ def recognizer_latency_quantiles(log: DataFrame, accuracy: int = 10000) -> DataF
              F.col("_q")[1].alias("p90_ms"), F.col("_q")[2].alias("p99_ms"), "max_ms")
 
 
+def reconcile(expected: DataFrame, log: DataFrame) -> DataFrame:
+    """Answered, missing and extra chunks of each recording in ``expected`` (path, expected_chunks).
+
+    A chunk is answered when its last attempt is ok. The log is reduced to its
+    answered chunks before it meets the recordings.
+    """
+    last = log.groupBy("source", "chunk_index").agg(
+        F.max_by(F.struct("http_status", "body"), F.struct("attempt", "reply_id")).alias("r"))
+    answered = last.filter(R.error_kind("r.http_status", "r.body").isNull()).select("source", "chunk_index")
+    inside = F.col("chunk_index").between(0, F.col("expected_chunks") - 1)
+    return expected.join(answered, expected["path"] == answered["source"], "left") \
+        .groupBy("path", "expected_chunks").agg(
+            F.count(F.when(inside, 1)).alias("answered_chunks"),
+            F.count(F.when(~inside, 1)).alias("extra_chunks")) \
+        .select("path", "expected_chunks", "answered_chunks",
+                (F.col("expected_chunks") - F.col("answered_chunks")).alias("missing_chunks"), "extra_chunks")
+
+
 def daily_sources_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact successful replies, approximate distinct sources and chunks.
 
@@ -233,9 +251,9 @@ def daily_sources_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     deviation ``rsd``, merged map-side; copies of a reply change nothing.
     """
     d = log.filter(F.col("http_status") == 200).select(
-        _day().alias("day"), "reply_id", "source", "chunk_index")
+        _day().alias("day"), "reply_id", "source", "chunk_index").dropDuplicates(["reply_id"])
     return d.groupBy("day").agg(
-        F.count_distinct("reply_id").alias("n_replies"),
+        F.count(F.lit(1)).alias("n_replies"),
         F.approx_count_distinct("source", rsd).alias("n_sources"),
         F.approx_count_distinct(F.struct("source", "chunk_index"), rsd).alias("n_chunks"))
 

@@ -26,7 +26,7 @@ from audioframe.operators import transcripts as TR
 from audioframe.operators.recognition import DEFAULT_CONCURRENCY
 from audioframe.operators.recognition import balance_recognition as _balance
 from audioframe.operators.recognition import transcribe_chunks as _transcribe_chunks
-from audioframe.operators.recognizers import LevelRecognizer, Recognizer
+from audioframe.operators.recognizers import Recognizer
 from audioframe.plans import saved as SV
 from audioframe.plans import transcribe as T
 from audioframe.sinks import csv as CSV
@@ -73,10 +73,10 @@ def _fetcher(spark, tables_dir) -> M.RecordedFetcher:
     return M.RecordedFetcher(_t(spark, tables_dir, TB.DOWNLOADS))
 
 
-def _opts(recognizer: Recognizer | None, chunk_ms: int = wavlib.DEFAULT_CHUNK_MS,
+def _opts(recognizer: Recognizer, chunk_ms: int = wavlib.DEFAULT_CHUNK_MS,
           concurrency: int | None = None, on_error: str = "keep",
           segment_chunks: int | None = None) -> T.TranscribeOptions:
-    return T.TranscribeOptions(recognizer or LevelRecognizer(), chunk_ms, concurrency, on_error,
+    return T.TranscribeOptions(recognizer, chunk_ms, concurrency, on_error,
                                segment_chunks)
 
 
@@ -289,22 +289,21 @@ def balance_recognition(spark: SparkSession, tables_dir: str,
     return _balance(chunks.select("source", "chunk_index", "n_bytes"), n)
 
 
-def transcribe_chunks(spark: SparkSession, tables_dir: str,
-                      recognizer: Recognizer | None = None,
+def transcribe_chunks(spark: SparkSession, tables_dir: str, *,
+                       recognizer: Recognizer,
                       concurrency: int | None = None) -> DataFrame:
     """Text for every prepared chunk from the recogniser, one request per chunk."""
     files = _files(spark, tables_dir, "path", "content").withColumnRenamed("path", "source")
     prepared = A.prepare_chunks(files, ["source"], spread=True) \
         .filter(F.col("chunk_index").isNotNull())
-    out = _transcribe_chunks(prepared, recognizer or LevelRecognizer(), keep=["source"],
+    out = _transcribe_chunks(prepared, recognizer, keep=["source"],
                              concurrency=concurrency)
     return out.select("source", "chunk_index", "text", "error")
 
 
 def quarantine_bad_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intake files that cannot be decoded, with the reason."""
-    probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), "path",
-                           ["length"], spread=True)
+    probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), ["path", "length"])
     return probed.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
 
 
@@ -322,10 +321,18 @@ def duplicate_media(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.filter(F.col("n_files") >= 2)
 
 
+def reconcile_reply_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per intake file, the chunks its length implies against those its request log answered."""
+    probed = A.probe_audio(_files(spark, tables_dir, "path", "content"), ["path"])
+    frames = S.idiv(F.coalesce("n_frames", F.lit(0)) * wavlib.TARGET_RATE, F.coalesce("sample_rate", F.lit(1)))
+    per_chunk = wavlib.TARGET_RATE * wavlib.DEFAULT_CHUNK_MS // 1000
+    expected = probed.select("path", F.ceil(frames / per_chunk).cast("long").alias("expected_chunks"))
+    return RL.reconcile(expected, _t(spark, tables_dir, TB.INTAKE_REPLIES))
+
+
 def recognition_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per intake folder: files, decodable files, audio length and 30 s chunk requests."""
-    probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), "path",
-                           ["length"], spread=True)
+    probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), ["path", "length"])
     ok = F.col("reason").isNull()
     frames16k = S.idiv(F.col("n_frames") * wavlib.TARGET_RATE, F.col("sample_rate"))
     w = A.chunk_frames(wavlib.DEFAULT_CHUNK_MS)
@@ -423,30 +430,44 @@ def reply_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ transcription
 
-def transcribe_sources(spark: SparkSession, tables_dir: str,
-                       recognizer: Recognizer | None = None,
+def transcribe_sources(spark: SparkSession, tables_dir: str, *,
+                       recognizer: Recognizer,
+                       folder: str | None = None,
+                       manifest: str | None = None,
                        archive_dir: str | None = None,
                        concurrency: int | None = None,
                        on_error: str = "keep",
                        segment_chunks: int | None = None) -> DataFrame:
     """One transcript per distinct source of the intake catalog and the link lists.
 
+    With ``folder``, only files directly inside it are read, and with
+    ``manifest`` only the lines of that list. Paths in a list are looked up in
+    the whole catalog.
+
     The result is checkpointed, so writing it to several outputs recognises
     each chunk once. ``segment_chunks`` splits long recordings (see
     :class:`audioframe.plans.transcribe.TranscribeOptions`).
     """
     archive_dir = archive_dir or TB.archive_dir(spark)
     files = _files(spark, tables_dir, "path", "content")
-    listed = _manifest_sources(spark, tables_dir).select("source")
+    listed = _manifest_sources(spark, tables_dir)
+    if manifest is not None:
+        listed = listed.filter(F.col("manifest") == manifest)
+    listed = listed.select("source")
+    if folder is not None:
+        # Named files of other folders stay; the rest of the catalog is dropped before its bytes are read.
+        inside = C.folder_listing(files.select("path"), folder if folder.endswith("/") else f"{folder}/")
+        wanted = inside.select("path").unionByName(listed.select(F.col("source").alias("path"))).distinct()
+        files = wanted.hint(M.BUILD_NARROW).join(files, "path").select("path", "content")
     out = T.transcribe_sources(files, listed, _fetcher(spark, tables_dir), archive_dir,
                                _opts(recognizer, concurrency=concurrency, on_error=on_error,
                                      segment_chunks=segment_chunks),
-                               spread_files=segment_chunks is None)
+                               spread_files=segment_chunks is None and folder is None)
     return T.stable(out.select(*T.TRANSCRIPT_COLUMNS))
 
 
-def transcribe_directory(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                         recognizer: Recognizer | None = None,
+def transcribe_directory(spark: SparkSession, tables_dir: str, folder: str | None = None, *,
+                         recognizer: Recognizer,
                          concurrency: int | None = None) -> DataFrame:
     """Transcribe every file directly inside ``folder`` (every folder when None)."""
     files = _files(spark, tables_dir, "path", "content")
@@ -456,19 +477,20 @@ def transcribe_directory(spark: SparkSession, tables_dir: str, folder: str | Non
     return out.select(*T.TRANSCRIPT_COLUMNS)
 
 
-def file_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_transcripts(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer) -> DataFrame:
     """Local-file transcripts in the file result table's shape."""
-    return TR.file_transcripts(transcribe_sources(spark, tables_dir))
+    return TR.file_transcripts(transcribe_sources(spark, tables_dir, recognizer=recognizer))
 
 
-def remote_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def remote_transcripts(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer) -> DataFrame:
     """Link transcripts in the remote result table's shape."""
-    return TR.remote_transcripts(transcribe_sources(spark, tables_dir))
+    return TR.remote_transcripts(transcribe_sources(spark, tables_dir, recognizer=recognizer))
 
 
-def transcribe_to_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def transcribe_to_csv(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer,
+                      output: str | None = None) -> DataFrame:
     """Transcribe all sources, write the four transcript columns as CSV, read them back."""
-    tr = transcribe_sources(spark, tables_dir).select(*T.TRANSCRIPT_KEYS, "transcription")
+    tr = transcribe_sources(spark, tables_dir, recognizer=recognizer).select(*T.TRANSCRIPT_KEYS, "transcription")
     path = output or TB.new_output_dir(spark, "transcripts-csv")
     CSV.write_csv(tr, path)
     return CSV.read_csv(spark, path, tr.schema)
@@ -483,8 +505,8 @@ def sink_csv(spark: SparkSession, tables_dir: str, output: str | None = None) ->
     return CSV.read_csv(spark, path, rows.schema)
 
 
-def transcribe_new_files(spark: SparkSession, tables_dir: str, target: str | None = None,
-                         recognizer: Recognizer | None = None) -> DataFrame:
+def transcribe_new_files(spark: SparkSession, tables_dir: str, target: str | None = None, *,
+                         recognizer: Recognizer) -> DataFrame:
     """Transcribe intake files not yet in the file result table and append them.
 
     ``target`` is a Parquet copy of the file result table; when None, a new
@@ -510,23 +532,23 @@ def conflicting_saved_transcripts(spark: SparkSession, tables_dir: str) -> DataF
                                 _t(spark, tables_dir, TB.REMOTE_TRANSCRIPTS_SAVED))
 
 
-def diff_saved_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def diff_saved_transcripts(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer) -> DataFrame:
     """Fresh file transcripts against saved ones: new, changed, unchanged or saved only."""
-    fresh = TR.file_transcripts(transcribe_directory(spark, tables_dir))
+    fresh = TR.file_transcripts(transcribe_directory(spark, tables_dir, recognizer=recognizer))
     return SV.diff_saved(fresh, _t(spark, tables_dir, TB.FILE_TRANSCRIPTS_SAVED))
 
 
-def upsert_file_transcripts(spark: SparkSession, tables_dir: str,
-                            output: str | None = None) -> DataFrame:
+def upsert_file_transcripts(spark: SparkSession, tables_dir: str, *,
+                            recognizer: Recognizer, output: str | None = None) -> DataFrame:
     """Fresh file transcripts merged into the file result table, written and read back."""
-    fresh = T.stable(TR.file_transcripts(transcribe_directory(spark, tables_dir)))
+    fresh = T.stable(TR.file_transcripts(transcribe_directory(spark, tables_dir, recognizer=recognizer)))
     saved = _t(spark, tables_dir, TB.FILE_TRANSCRIPTS_SAVED)
     return SV.upsert(spark, fresh, saved, "audio_path", output)
 
 
-def upsert_remote_transcripts(spark: SparkSession, tables_dir: str,
-                              output: str | None = None) -> DataFrame:
+def upsert_remote_transcripts(spark: SparkSession, tables_dir: str, *,
+                              recognizer: Recognizer, output: str | None = None) -> DataFrame:
     """Fresh link transcripts merged into the remote result table, written and read back."""
-    fresh = TR.remote_transcripts(transcribe_sources(spark, tables_dir))
+    fresh = TR.remote_transcripts(transcribe_sources(spark, tables_dir, recognizer=recognizer))
     saved = _t(spark, tables_dir, TB.REMOTE_TRANSCRIPTS_SAVED)
     return SV.upsert(spark, fresh, saved, "youtube", output)

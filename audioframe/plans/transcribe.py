@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audioframe.functions import sources as S
@@ -28,6 +28,7 @@ from audioframe.operators.recognition import transcribe_chunks
 from audioframe.operators.recognizers import Recognizer
 from audioframe.operators.transcripts import transcripts_from_chunks
 from audioframe.sources import catalog, media as M
+from audioframe.tables import archive_dir as default_archive_dir
 from audioframe.tables import shared_dir
 
 TRANSCRIPT_KEYS = ["source", "source_type", "absolute_path"]
@@ -165,3 +166,19 @@ def transcribe_sources(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
     """
     media = catalog_media(files, listed, fetcher, archive_dir, spread_files=spread_files)
     return transcribe_media(media, opts)
+
+
+def transcribe_folder(spark: SparkSession, folder: str, list_file: str | None, fetcher: M.Fetcher,
+                      opts: TranscribeOptions, archive_dir: str | None = None) -> DataFrame:
+    """Transcribe every file in a folder on disk and every source of a link-list file, once each.
+
+    Paths in the list are read where they lie in ``folder``; others are
+    reported as missing. The result is checkpointed, so it can be saved to
+    several tables without a second request.
+    """
+    files = M.folder_files(spark, folder)
+    if list_file is None:
+        return stable(transcribe_files(files, opts).select(*TRANSCRIPT_COLUMNS))
+    listed = catalog.manifest_sources(catalog.read_manifest_files(spark, list_file)).select("source")
+    out = transcribe_sources(files, listed, fetcher, archive_dir or default_archive_dir(spark), opts)
+    return stable(out.select(*TRANSCRIPT_COLUMNS))

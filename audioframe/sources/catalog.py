@@ -69,22 +69,6 @@ def source_directory(files: DataFrame, folder: str, path: str = "path",
         F.col(length).cast("long").alias("n_bytes"))
 
 
-def directory_sources(files: DataFrame, path: str = "path") -> DataFrame:
-    """Every file of a catalog as a source, with its folder (path up to the last '/')."""
-    return files.select(S.folder_of(path).alias("folder"), F.col(path).alias("source"))
-
-
-def binary_file_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """A catalog of the files directly in ``folder``: path, modification_time, length.
-
-    Spark's ``binaryFile`` source hides names starting with '_' or '.', so
-    those are not listed; the catalog tables carry every file.
-    """
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-            .load(folder).select("path", "modificationTime", "length")
-            .withColumnRenamed("modificationTime", "modification_time"))
-
-
 def manifest_sources(lines: DataFrame, raw: str = "raw") -> DataFrame:
     """Link-list lines as sources: trimmed of spaces, tabs and CR, blank lines dropped.
 
@@ -96,9 +80,10 @@ def manifest_sources(lines: DataFrame, raw: str = "raw") -> DataFrame:
 
 
 def read_manifest_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Link-list text files as lines: manifest (file name), line_no and raw."""
-    df = spark.read.text(paths).withColumn("manifest", F.input_file_name())
-    return df.select("manifest", F.col("value").alias("raw"))
+    """Link-list text files as lines: manifest (file path), line_no from 1, and raw."""
+    lists = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("manifest"), "value")
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("at", "raw")
+    return lists.select("manifest", lines).select("manifest", (F.col("at") + 1).alias("line_no"), "raw")
 
 
 def union_sources(directory: DataFrame, manifests: DataFrame,

@@ -13,11 +13,11 @@ and the bytes are archived by :func:`archive_media` in the same pass.
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,6 +64,29 @@ def load_audio_files(sources: DataFrame, files: DataFrame, path: str = "path",
               .withColumn("error", F.when(F.col("content").isNull(), F.lit(MISSING_FILE)))
 
 
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The regular files directly in a folder on disk or in a store: path and content.
+
+    Empty files and names starting with '_' or '.' are included, which Spark's
+    own file sources leave out. Only names pass through the driver; each file
+    is read by the task that prepares it.
+    """
+    from pyarrow import fs
+
+    store, target = file_store(folder)
+    prefix = folder.rstrip("/")
+    names = [(f"{prefix}/{f.base_name}",) for f in store.get_file_info(fs.FileSelector(target))
+             if f.type == fs.FileType.File]
+    paths = spark.createDataFrame(sorted(names), "path string")
+    return map_rows(paths, ["path"], ["path"], [T.StructField("content", T.BinaryType(), True)], fn=_read_row)
+
+
+def _read_row(path):
+    store, target = file_store(path)
+    with store.open_input_stream(target) as data:
+        yield (data.read(),)
+
+
 class Fetcher:
     """Turns a table of distinct link sources into fetched media."""
 
@@ -100,7 +123,7 @@ class RecordedFetcher(Fetcher):
 
     def fetch(self, links: DataFrame) -> DataFrame:
         tried = self.attempts(links.select("source"))
-        got = self.downloads.select("fetch_id", "content", "content_type", "fetched_at")
+        got = self.downloads.filter(F.col("http_status") == 200).select("fetch_id", "content", "content_type", "fetched_at")
         won = tried.filter(F.col("_win").isNotNull()).hint(BUILD_NARROW) \
             .join(got, tried["_win"] == got["fetch_id"], "inner") \
             .select("source", "content", "content_type", "fetched_at", "n_attempts",
@@ -122,25 +145,26 @@ class _HttpFetchFn:
         self.session = requests.Session()
 
     def __call__(self, url):
-        import datetime
         import time
 
-        status, body, ctype = None, None, None
+        status, body, ctype, failure = None, None, None, None
+        if "://" not in url:
+            url = f"https://{url}"
         for attempt in range(1, self.cfg.max_attempts + 1):
             try:
                 r = self.session.get(url, timeout=self.cfg.timeout_s)
                 status, ctype, body = r.status_code, r.headers.get("content-type"), r.content
-            except (self.requests.ConnectionError, self.requests.Timeout):
-                status, body, ctype = None, None, None
+            except self.requests.RequestException as e:
+                status, body, ctype, failure = None, None, None, type(e).__name__
             if status == 200 or (status is not None and status != 429 and status < 500):
                 break
             if attempt < self.cfg.max_attempts:
                 time.sleep(self.cfg.backoff_s * (2 ** (attempt - 1)))
-        now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        now = time.time_ns() // 1000
         if status == 200:
             yield (body, ctype, now, attempt, status, None)
         else:
-            yield (None, None, None, attempt, status, f"fetch failed with status {status}")
+            yield (None, None, None, attempt, status, f"fetch failed: {failure}" if status is None else f"fetch failed with status {status}")
 
     def close(self):
         self.session.close()
@@ -165,13 +189,13 @@ class HttpFetcher(Fetcher):
             src = src.repartition(self.partitions)
         fields = [T.StructField("content", T.BinaryType()),
                   T.StructField("content_type", T.StringType()),
-                  T.StructField("fetched_at", T.TimestampNTZType()),
+                  T.StructField("fetched_at", T.LongType()),
                   T.StructField("n_attempts", T.IntegerType()),
                   T.StructField("last_status", T.IntegerType()),
                   T.StructField("error", T.StringType())]
         fields = [T.StructField(f.name, f.dataType, True) for f in fields]
         out = map_rows(src, ["source"], ["source"], fields, make_fn=lambda: _HttpFetchFn(self))
-        return out.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")) \
+        return out.withColumn("fetched_at", F.timestamp_micros("fetched_at")) \
                   .withColumn("n_attempts", F.col("n_attempts").cast("long"))
 
 
@@ -192,29 +216,29 @@ def archive_path_expr(archive_dir: str, source: str = "source",
     return F.concat(F.lit(archive_dir.rstrip("/") + "/"), S.sha256_hex(source), ext)
 
 
-def _write_once(path: str, data) -> None:
-    """Write ``data`` to ``path`` completely or not at all; an equal-sized file is kept."""
-    target = local_path(path)
-    if target is None:
-        raise ValueError(f"archive folder must be a mounted shared folder, got {path}")
-    size = len(data)
-    try:
-        if os.path.getsize(target) == size:
-            return
-    except OSError:
-        pass
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    tmp = f"{target}.part-{uuid.uuid4().hex}"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-        fh.flush()
-        os.fsync(fh.fileno())
-    os.replace(tmp, target)
+def file_store(path: str):
+    """The file system of a path or URI (``file:``, ``hdfs:``, ``s3a:`` and others), and the path in it."""
+    from pyarrow import fs
+
+    local = local_path(path)
+    if local is not None:
+        return fs.LocalFileSystem(), local
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+
+
+def _write_complete(path: str, data) -> None:
+    """Write ``data`` to ``path`` completely or not at all, replacing what an earlier fetch left."""
+    store, target = file_store(path)
+    store.create_dir(target.rpartition("/")[0], recursive=True)
+    part = f"{target}.part-{uuid.uuid4().hex}"
+    with store.open_output_stream(part) as out:
+        out.write(data)
+    store.move(part, target)
 
 
 def _archive_row(path, content):
     if content is not None and path is not None:
-        _write_once(path, content)
+        _write_complete(path, content)
     yield (path if content is not None else None,)
 
 
@@ -223,8 +247,8 @@ def archive_media(media: DataFrame, archive_dir: str) -> DataFrame:
 
     Adds ``absolute_path`` (null for rows without content). Files are written
     to a temporary name and renamed, so a file is complete or absent, and a
-    rerun or task retry leaves the same files. ``archive_dir`` must be a
-    folder every executor sees at the same path.
+    rerun or task retry leaves the same files, and a later fetch replaces an
+    earlier one. ``archive_dir`` must be a folder that every executor reaches.
     """
     ctype = "content_type" if "content_type" in media.columns else None
     cols = [c for c in media.columns if c != "absolute_path"]

@@ -14,17 +14,20 @@ the same two folders again.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter, defaultdict
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from audioframe import tables as TB
 from audioframe.functions import replies as R
 from audioframe.operators import transcripts as TR
 from audioframe.operators.arrow_map import spread
-from audioframe.operators.recognizers import LevelRecognizer, Recognizer
+from audioframe.operators.recognizers import Recognizer
 from audioframe.plans import transcribe as T
 from audioframe.sources import catalog as C
 from audioframe.sources import media as M
@@ -106,14 +109,13 @@ def transcribe_intake(spark: SparkSession, files: DataFrame, paths: StreamPaths,
         .option("checkpointLocation", paths.checkpoint)
 
 
-def stream_transcribe_intake(spark: SparkSession, tables_dir: str,
-                             paths: StreamPaths | None = None,
-                             recognizer: Recognizer | None = None,
+def stream_transcribe_intake(spark: SparkSession, tables_dir: str, *,
+                             recognizer: Recognizer, paths: StreamPaths | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Transcribe intake files as they land, each once; returns the sink's rows."""
     paths = paths or StreamPaths.fresh(spark, "intake")
     files = _stream(spark, tables_dir, TB.AUDIO_FILES, max_files_per_trigger)
-    run_available(transcribe_intake(spark, files, paths, recognizer or LevelRecognizer()))
+    run_available(transcribe_intake(spark, files, paths, recognizer))
     return spark.read.parquet(paths.output).drop(BATCH_COLUMN)
 
 
@@ -138,9 +140,8 @@ def transcribe_manifest_lines(spark: SparkSession, lines: DataFrame, files: Data
         .option("checkpointLocation", paths.checkpoint)
 
 
-def stream_transcribe_manifests(spark: SparkSession, tables_dir: str,
-                                paths: StreamPaths | None = None,
-                                recognizer: Recognizer | None = None,
+def stream_transcribe_manifests(spark: SparkSession, tables_dir: str, *,
+                                recognizer: Recognizer, paths: StreamPaths | None = None,
                                 archive_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Fetch and transcribe each new link-list source once; returns the sink's rows."""
@@ -150,7 +151,7 @@ def stream_transcribe_manifests(spark: SparkSession, tables_dir: str,
     fetcher = M.RecordedFetcher(TB.read_table(spark, tables_dir, TB.DOWNLOADS))
     run_available(transcribe_manifest_lines(
         spark, lines, files, fetcher, archive_dir or TB.archive_dir(spark), paths,
-        recognizer or LevelRecognizer()))
+        recognizer))
     return spark.read.parquet(paths.output).drop(BATCH_COLUMN)
 
 
@@ -242,6 +243,33 @@ def error_windows(replies: DataFrame, lateness: str, window: str = WINDOW) -> Da
         .select(F.col("w.start").alias("window_start"), "n_replies", "n_failed", "n_timeouts")
 
 
+class LateRows(StreamingQueryListener):
+    """Counts the rows that queries dropped as too late, over every batch."""
+
+    def __init__(self):
+        self.dropped: Counter = Counter()
+        self.ended: defaultdict = defaultdict(threading.Event)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.dropped[str(event.progress.runId)] += sum(
+            op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self.ended[str(event.runId)].set()
+
+    def total(self, run_id: str, timeout_s: float = 60.0) -> int:
+        """The count of a finished query, once its last event has arrived."""
+        if not self.ended[run_id].wait(timeout_s):
+            raise TimeoutError(f"the end of streaming run {run_id} was not reported")
+        return self.dropped[run_id]
+
+
 def stream_error_windows(spark: SparkSession, tables_dir: str, lateness: str = "400 days",
                          paths: StreamPaths | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -257,12 +285,14 @@ def stream_error_windows(spark: SparkSession, tables_dir: str, lateness: str = "
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{windows_out}/{BATCH_COLUMN}={batch_id}")
 
+    late = LateRows()
+    spark.streams.addListener(late)
     q = error_windows(replies, lateness).writeStream.outputMode("update") \
         .foreachBatch(per_batch).option("checkpointLocation", paths.checkpoint) \
         .trigger(availableNow=True).start()
     q.awaitTermination()
-    dropped = sum(op.numRowsDroppedByWatermark
-                  for p in q.recentProgress for op in p.stateOperators)
+    dropped = late.total(str(q.runId))
+    spark.streams.removeListener(late)
     spark.createDataFrame([(int(dropped),)], "rows_dropped long").write.mode("append") \
         .parquet(paths.output.rstrip("/") + "/late_rows")
     out = spark.read.parquet(windows_out)

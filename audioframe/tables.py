@@ -17,6 +17,7 @@ AUDIO_FILES = "audio_files"
 DOWNLOADS = "downloads"
 URL_MANIFESTS = "url_manifests"
 RECOGNIZER_REPLIES = "recognizer_replies"
+INTAKE_REPLIES = "intake_replies"
 FILE_TRANSCRIPTS_SAVED = "file_transcripts_saved"
 REMOTE_TRANSCRIPTS_SAVED = "remote_transcripts_saved"
 

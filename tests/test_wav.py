@@ -53,11 +53,10 @@ def test_float_samples_are_unsupported():
     assert e.value.reason == W.REASON_UNSUPPORTED
 
 
-def test_header_prefix_asks_for_more_bytes():
-    data = script_wav(SCRIPT, list_chunk=True)
-    with pytest.raises(W.NeedMoreBytes):
-        W.parse_wav(data[:30], total_len=len(data))
-    assert W.parse_wav(data[:4096], total_len=len(data)).n_frames == len(SCRIPT) * 160
+def test_long_header_chunks_are_skipped():
+    data = script_wav(SCRIPT)
+    notes = b"LIST" + (100_000).to_bytes(4, "little") + bytes(100_000)
+    assert W.parse_wav(data[:12] + notes + data[12:]).n_frames == len(SCRIPT) * 160
 
 
 def test_zero_frame_file_decodes_empty():
@@ -123,29 +122,19 @@ def test_chunk_length_must_be_whole_frames():
         W.chunk_frames(1, 44100)
 
 
-@pytest.mark.parametrize("rate", [8000, 11025, 22050, 32000, 44100, 48000, 96000])
-def test_matrix_resampler_agrees_with_per_frame_gather(rate):
+@pytest.mark.parametrize("rate", [8000, 11025, 22050, 44056, 44100, 48000, 96000])
+def test_resampler_agrees_with_the_filter_sum_of_each_frame(rate):
     rng = np.random.default_rng(rate)
-    n = rate * 2 + 13
+    n = rate + 13
     x = rng.normal(0, 8000, n).astype(np.float32)
     r = W.Resampler(rate)
-    assert r.bank is not None
     m = W.resampled_length(n, rate)
     for j0, j1 in [(0, m), (7, m - 5), (m // 3, m // 3 + 1), (m - 1, m)]:
         s0, s1 = r.input_span(j0, j1)
         lo, hi = max(0, s0), min(n, s1)
-        fast = r.run(x[lo:hi], lo, n, j0, j1)
-        bank, r.bank = r.bank, None
-        slow = r.run(x[lo:hi], lo, n, j0, j1)
-        r.bank = bank
-        assert fast.shape == slow.shape == (j1 - j0,)
-        assert np.abs(fast - slow).max() < 0.05
-
-
-def test_rate_pairs_with_a_huge_tap_bank_use_the_gather_path():
-    r = W.Resampler(44056)
-    assert r.bank is None
-    data = script_wav(SCRIPT, 44056, 1, 16)
-    info = W.parse_wav(data)
-    out = np.concatenate([s for _, _, _, s in W.iter_chunks(data, info)])
-    assert len(out) == W.resampled_length(info.n_frames, 44056)
+        at, phase = np.divmod(np.arange(j0, j1) * r.down, r.up)
+        reads = np.clip(at[:, None] + r.offsets, 0, n - 1)
+        expected = (r.taps[phase] * x[reads]).sum(axis=1)
+        out = r.run(x[lo:hi], lo, n, j0, j1)
+        assert out.shape == (j1 - j0,)
+        assert np.abs(out - expected).max() < 0.05
