@@ -18,6 +18,8 @@ class BoostedTrees:
     def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
         share = (y.sum() + 1) / (len(y) + 2)
         self.base = float(np.log(share / (1 - share)))
+        if not len(y):
+            return self
         cuts = [np.unique(np.quantile(c, np.linspace(0, 1, BINS + 1)[1:-1])) for c in x.T]
         binned = np.stack([np.searchsorted(c, v) for c, v in zip(cuts, x.T)], axis=1)
         score = np.full(len(y), self.base)

@@ -47,7 +47,7 @@ def shingle_hashes(raw: np.ndarray, offsets: np.ndarray, words: int) -> Iterator
         if b - a >= words:
             yield np.unique(shingle[a:b - words + 1])
         else:
-            whole = word[a:a + 1]
+            whole = word[a:min(a + 1, b)]
             for k in range(a + 1, b):
                 whole = X.mix(whole * _ODD + word[k:k + 1])
             yield whole
