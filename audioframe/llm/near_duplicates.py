@@ -30,6 +30,8 @@ BANDS, BAND_VALUES = 36, 5
 #: Documents of a family compared in one task; larger families are cut into blocks.
 BLOCK_DOCS = 1024
 
+# Texts meet ids in a join that hashes the ids, at every size: they are neither broadcast nor sorted.
+_HASH_IDS = "shuffle_hash"
 _BINS = BANDS * BAND_VALUES
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _DONORS = np.random.default_rng(20).integers(0, _BINS, (64 * _BINS, _BINS), dtype=np.int16)
@@ -168,7 +170,7 @@ def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> Da
     blocks = (families.groupBy("component").count()
               .select("component", F.ceil(F.col("count") / BLOCK_DOCS).cast("int").alias("blocks")))
     placed = families.join(blocks, "component")
-    sets = shingle_sets(docs.join(families.select("doc_id"), "doc_id", "left_semi"), words)
+    sets = shingle_sets(docs.join(families.select("doc_id").hint(_HASH_IDS), "doc_id", "left_semi"), words)
     own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     met = (sets.join(placed, "doc_id")
            .withColumn("own", own)
@@ -195,6 +197,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     found = stored(near_duplicates(docs, words, percent), "near-duplicates")
     ids = found.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept"))
     dropped, repeated = ids.where("NOT kept OR n > 1"), ids.where("kept AND n > 1")
-    return (docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-            .unionAll(docs.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-                      .dropDuplicates(["doc_id"])))
+    out = docs.join(dropped.select("doc_id").hint(_HASH_IDS), "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return out
+    return out.unionAll(docs.join(repeated.select("doc_id").hint(_HASH_IDS), "doc_id", "left_semi")
+                        .select(*docs.columns).dropDuplicates(["doc_id"]))
