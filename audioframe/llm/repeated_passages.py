@@ -231,5 +231,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                      pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
                      pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept_text"])
 
-    return X.map_batches(docs.join(runs, "doc_id", "left"), cut,
+    # The named texts are the same rows as above, so Spark reads their first shuffle again.
+    whole = docs.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
+    return X.map_batches(named.join(runs, "doc_id", "left").unionAll(whole), cut,
                          "doc_id long, n_bytes long, removed array<struct<begin: long, end: long>>, kept_text binary")
