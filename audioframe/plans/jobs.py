@@ -164,10 +164,9 @@ def fetch_remote_audio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct source sent to the file loader or the fetcher, with its media size."""
     sources = _distinct_sources(spark, tables_dir)
-    routed = M.route_media(sources, _files(spark, tables_dir, "path", "content"),
+    routed = M.route_sizes(sources, _files(spark, tables_dir, "path", "content"),
                            _fetcher(spark, tables_dir))
-    return routed.select("source", "source_type", "route",
-                         F.length("content").cast("long").alias("n_bytes"), "error")
+    return routed.select("source", "source_type", "route", "n_bytes", "error")
 
 
 def archive_remote_media(spark: SparkSession, tables_dir: str,
@@ -186,14 +185,11 @@ def media_provenance(spark: SparkSession, tables_dir: str,
     """Where each source's media came from: '-' for files, the archived copy for links."""
     archive_dir = archive_dir or TB.archive_dir(spark)
     sources = _distinct_sources(spark, tables_dir)
-    routed = M.route_media(sources, _files(spark, tables_dir, "path", "content"),
-                           _fetcher(spark, tables_dir))
-    got = routed.filter(F.col("content").isNotNull())
-    links = M.archive_media(got.filter(F.col("source_type") == S.LINK_TYPE)
-                            .select("source", "source_type", "content", "content_type"),
-                            archive_dir).select("source", "source_type", "absolute_path")
-    local = got.filter(F.col("source_type") == S.FILE_TYPE).select(
-        "source", "source_type", F.lit(S.LOCAL_PROVENANCE).alias("absolute_path"))
+    local = M.local_provenance(sources, _files(spark, tables_dir, "path", "content"))
+    fetched = M.fetch_remote_audio(sources.filter(F.col("source_type") == S.LINK_TYPE), _fetcher(spark, tables_dir))
+    got = fetched.filter(F.col("content").isNotNull()).select("source", "content", "content_type")
+    links = M.archive_media(got, archive_dir).select(
+        "source", F.lit(S.LINK_TYPE).alias("source_type"), "absolute_path")
     out = local.unionByName(links)
     return T.stable(out.withColumn("is_archived", F.col("source_type") == S.LINK_TYPE))
 

@@ -264,25 +264,31 @@ def media_summary(media: DataFrame) -> DataFrame:
                 .withColumn("sha256_content", F.sha2(F.col("content"), 256))
 
 
-def route_media(sources: DataFrame, files: DataFrame, fetcher: Fetcher) -> DataFrame:
-    """Send links to the fetcher and paths to the file loader; one media shape for both.
+def route_sizes(sources: DataFrame, files: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Send links to the fetcher and paths to the file catalog; report the size of what each gave.
 
-    Adds ``route`` ('fetch' or 'file'), ``content``, ``content_type`` and
-    ``error``. A link is never read from disk, nor a path fetched.
+    Adds ``route`` ('fetch' or 'file'), ``n_bytes`` and ``error``. A link is
+    never read from disk, nor a path fetched. File bytes are measured where
+    they are scanned, so only their sizes meet the sources.
     """
-    links = sources.filter(F.col("source_type") == S.LINK_TYPE)
-    paths = sources.filter(F.col("source_type") == S.FILE_TYPE)
-    fetched = fetch_remote_audio(links, fetcher).select(
-        "source", "content", "content_type", "error")
-    fetched = links.select("source", "source_type").hint(BUILD_NARROW) \
-        .join(fetched, "source", "left") \
+    size = F.length("content").cast("long").alias("n_bytes")
+    links = sources.filter(F.col("source_type") == S.LINK_TYPE).select("source", "source_type")
+    paths = sources.filter(F.col("source_type") == S.FILE_TYPE).select("source", "source_type")
+    fetched = links.join(fetch_remote_audio(links, fetcher).select("source", size, "error"), "source", "left") \
         .withColumn("route", F.lit("fetch"))
-    loaded = load_audio_files(paths.select("source", "source_type"), files).select(
-        "source", "source_type", "content", F.lit(None).cast("string").alias("content_type"),
-        "error").withColumn("route", F.lit("file"))
+    loaded = paths.join(files.select(F.col("path").alias("source"), size), "source", "left") \
+        .withColumn("error", F.when(F.col("n_bytes").isNull(), F.lit(MISSING_FILE))) \
+        .withColumn("route", F.lit("file"))
     return fetched.unionByName(loaded)
 
 
+def local_provenance(sources: DataFrame, files: DataFrame) -> DataFrame:
+    """File sources that the catalog holds, with '-' as ``absolute_path``; moves path strings only."""
+    held = files.filter(F.col("content").isNotNull()).select(F.col("path").alias("source"))
+    return sources.filter(F.col("source_type") == S.FILE_TYPE).join(held, "source") \
+        .select("source", "source_type", F.lit(S.LOCAL_PROVENANCE).alias("absolute_path"))
+
+
 def unavailable_links(links: DataFrame, downloads: DataFrame) -> DataFrame:
     """Distinct links no attempt ever fetched with status 200.
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import contextlib
 import datetime
 import io
+import re
 
 from pyspark.sql import functions as F
 
+from audioframe.functions import sources as S
 from audioframe.operators import arrow_map as AM
 from audioframe.sources import media as M
 
@@ -52,6 +54,48 @@ def test_file_bytes_are_never_broadcast_to_the_sources(spark):
                    "/in/c.wav": (None, M.MISSING_FILE)}
 
 
+class _OneByteFetcher(M.Fetcher):
+    """Made up for the test: every link but one gives a single byte."""
+
+    def fetch(self, links):
+        lost = F.col("source").endswith("lost")
+        return links.select("source", F.when(~lost, F.lit(b"x")).alias("content"),
+                            F.when(lost, M.NO_SUCCESSFUL_FETCH).alias("error"))
+
+
+def _moved_columns(df) -> set[str]:
+    """Columns that any exchange or sort of the plan receives."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) (?:Exchange|Sort|BroadcastExchange)\b.*\nInput \[\d+\]: \[(.*)\]", out.getvalue(), re.M)
+    assert inputs, out.getvalue()
+    return {re.sub(r"#.*", "", c.strip()) for row in inputs for c in row.split(",")}
+
+
+def test_routing_moves_sizes_and_paths_but_no_file_bytes(spark, tmp_path):
+    spark.createDataFrame([("/in/a.wav", b"RIFF-a"), ("/in/empty.wav", b""), ("/in/null.wav", None)],
+                          "path string, content binary").write.parquet(str(tmp_path / "files"))
+    files = spark.read.parquet(str(tmp_path / "files"))
+    sources = spark.createDataFrame(
+        [("/in/a.wav", S.FILE_TYPE), ("/in/empty.wav", S.FILE_TYPE), ("/in/null.wav", S.FILE_TYPE),
+         ("/in/gone.wav", S.FILE_TYPE), ("https://youtu.be/a", S.LINK_TYPE), ("https://youtu.be/lost", S.LINK_TYPE)],
+        "source string, source_type string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        routed, local = M.route_sizes(sources, files, _OneByteFetcher()), M.local_provenance(sources, files)
+        assert "content" not in _moved_columns(routed) | _moved_columns(local)
+        assert {r["source"]: (r["route"], r["n_bytes"], r["error"]) for r in routed.collect()} == {
+            "/in/a.wav": ("file", 6, None), "/in/empty.wav": ("file", 0, None),
+            "/in/null.wav": ("file", None, M.MISSING_FILE), "/in/gone.wav": ("file", None, M.MISSING_FILE),
+            "https://youtu.be/a": ("fetch", 1, None), "https://youtu.be/lost": ("fetch", None, M.NO_SUCCESSFUL_FETCH)}
+        assert {tuple(r) for r in local.collect()} == {
+            (p, S.FILE_TYPE, "-") for p in ("/in/a.wav", "/in/empty.wav")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_arrow_byte_bound_keeps_a_setting_the_session_chose(spark):
     conf = AM.INPUT_BATCH_BYTES_CONF
     before = spark.conf.get(conf, None)
