@@ -4,7 +4,8 @@ Every string of ``length`` bytes is filed under the least hash of the short
 strings in it, so equal strings of any two documents meet in one bucket. A first
 pass over bare hashes drops what only one document has. The rest meets as short
 segments of text, whose suffixes are sorted to find the equal strings and the
-first document of each.
+first document of each. Only that document hears of it: what is shared and not
+a document's own is removed.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ SORT_BYTES = 1 << 18
 
 # The last bits of an anchor's hash tell its neighbours apart.
 _POSITION = np.uint64(63)
-_SEGMENTS = "bucket int, docs binary, keys binary, starts binary, sizes binary, bytes binary"
+_PACKED = ("docs", "keys", "starts", "sizes", "common", "bytes")
 
 
 def segments(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +66,7 @@ def _by_bucket(bucket: np.ndarray, columns: list[np.ndarray]):
 
 
 def _anchors(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Per slice of documents and bucket: each document's distinct anchors, packed."""
+    """Per slice of documents and bucket: each document's anchors, packed."""
 
     def run(batches):
         with np.errstate(over="ignore"):
@@ -73,7 +74,7 @@ def _anchors(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 raw, offsets = X.text_buffer(batch.column(1))
                 ids = batch.column(0).to_numpy()
                 for a, b in X.slices(offsets, 8 * X.SLICE_BYTES):
-                    keys = [np.unique(segments(raw[offsets[i]:offsets[i + 1]], length)[0]) for i in range(a, b)]
+                    keys = [segments(raw[offsets[i]:offsets[i + 1]], length)[0] for i in range(a, b)]
                     bucket, low = _split(np.concatenate(keys), buckets)
                     owner = np.repeat(ids[a:b], [len(k) for k in keys])
                     rows = [(k, *packed) for k, _, packed in _by_bucket(bucket, [owner, low])]
@@ -88,40 +89,90 @@ def _joined(table: pa.Table, column: str, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), dtype)
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Per document, its anchors that another document has too."""
+def _named(bucket: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """One integer for a bucket and a key in it."""
+    return (bucket.astype(np.int64) << 32) | low.astype(np.int64)
+
+
+def _shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
+    """Per document, its anchors that another document has too; apart, those with more than ``crowd`` segments."""
     docs, keys = _joined(table, "docs", np.int64), _joined(table, "keys", np.uint32)
-    _, inverse, count = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = count[inverse] > 1
-    rows = list(_by_bucket(docs[shared], [keys[shared]]))
-    return pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "shared": pa.array([r[2][0] for r in rows], pa.binary())})
+    order = np.argsort(keys, kind="stable")
+    docs, keys = docs[order], keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    count = np.diff(np.append(new, len(keys)))
+    several = np.minimum.reduceat(docs, new) < np.maximum.reduceat(docs, new) if len(new) else np.zeros(0, bool)
+    shared, crowded = np.repeat(several, count), np.repeat(several & (count > crowd), count)
+    names = _named(np.full(len(keys), table["bucket"][0].as_py()), keys)
+    usual = [(r[0], r[2], b"") for r in _by_bucket(docs[shared & ~crowded], [keys[shared & ~crowded]])]
+    large = [(r[0], b"", r[2]) for r in _by_bucket(docs[crowded], [names[crowded]])]
+    rows = [(doc, b"".join(x), b"".join(y)) for doc, x, y in usual + large]
+    return pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "shared": pa.array([r[1] for r in rows], pa.binary()),
+                     "crowded": pa.array([r[2] for r in rows], pa.binary())})
+
+
+def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and one past the last place of every run of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
+    return edges[::2], edges[1::2]
+
+
+def _reduce(docs: np.ndarray, keys: np.ndarray, common: np.ndarray,
+            texts: list[bytes]) -> tuple[dict[tuple[int, bytes], int], np.ndarray, np.ndarray, np.ndarray]:
+    """Number equal segments: each one's number, the number of every row, its first document, and whether others have it."""
+    number: dict[tuple[int, bytes], int] = {}
+    same = np.array([number.setdefault(named, len(number)) for named in zip(keys.tolist(), texts)], np.int64)
+    holder = np.full(len(number), np.iinfo(np.int64).max)
+    np.minimum.at(holder, same, docs)
+    others = np.zeros(len(number), bool)
+    others[same[(docs != holder[same]) | common]] = True
+    return number, same, holder, others
 
 
 def _segment_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Text segments around shared anchors, packed per slice of documents and bucket."""
+    """Text segments around shared anchors, packed per slice of documents and bucket.
+
+    Of equal segments only those of the slice's first document are sent. The
+    strings of a crowded anchor are segments of their own, filed under their own
+    hashes, so equal ones still meet but the anchor's group is dealt out. Each
+    document's runs of string starts with shared anchors go along as claims.
+    """
 
     def run(batches):
         with np.errstate(over="ignore"):
             for batch in batches:
                 raw, offsets = X.text_buffer(batch.column(1))
-                ids, shared = batch.column(0).to_numpy(), batch.column(2)
+                ids, shared, crowded = batch.column(0).to_numpy(), batch.column(2), batch.column(3)
                 for a, b in X.slices(offsets, 8 * X.SLICE_BYTES):
-                    found = []
+                    found, claims = [], []
                     for i in range(a, b):
-                        keys, first, stop = segments(raw[offsets[i]:offsets[i + 1]], length)
+                        text = raw[offsets[i]:offsets[i + 1]]
+                        keys, first, stop = segments(text, length)
                         bucket, low = _split(keys, buckets)
-                        known = np.isin(low, np.frombuffer(b"".join(shared[i].as_py()), np.uint32))
-                        found.append((bucket[known], np.full(known.sum(), ids[i]), low[known], first[known],
-                                      (stop - first)[known] + length - 1, first[known] + offsets[i]))
+                        large = np.isin(_named(bucket, low), np.frombuffer(b"".join(crowded[i].as_py()), np.int64))
+                        known = np.isin(low, np.frombuffer(b"".join(shared[i].as_py()), np.uint32)) & ~large
+                        size = (stop - first)[known] + length - 1
+                        found.append((bucket[known], np.full(len(size), ids[i]), low[known], first[known], size, first[known] + offsets[i]))
+                        if large.any():
+                            alone = np.flatnonzero(np.repeat(large, stop - first))
+                            bucket, low = _split(X.mix(X.hash_words(text, alone, alone + length)), buckets)
+                            found.append((bucket, np.full(len(alone), ids[i]), low, alone, np.full(len(alone), length), alone + offsets[i]))
+                        begin, end = _runs(np.repeat(known | large, stop - first))
+                        claims.append(np.stack([np.full(len(begin), ids[i]), begin, end], axis=1))
                     bucket, owner, low, first, size, place = (np.concatenate(c) for c in zip(*found))
-                    out = []
-                    for k, rows, packed in _by_bucket(bucket, [owner, low, first, size.astype(np.int32)]):
-                        text = b"".join([raw[p:p + n].tobytes() for p, n in zip(place[rows], size[rows])])
-                        out.append(dict(zip(("bucket", "docs", "keys", "starts", "sizes", "bytes"), (k, *packed, text))))
+                    texts = [raw[p:p + n].tobytes() for p, n in zip(place, size)]
+                    _, same, holder, others = _reduce(owner, _named(bucket, low), np.zeros(len(owner), bool), texts)
+                    sent = np.flatnonzero(owner == holder[same])
+                    out = [{"bucket": int(ids[a]) % buckets, "claims": np.concatenate(claims).astype(np.int64).tobytes(),
+                            **dict.fromkeys(_PACKED, b"")}]
+                    for k, rows, packed in _by_bucket(bucket[sent], [c[sent] for c in (
+                            owner, low, first, size.astype(np.int32), others[same])]):
+                        text = b"".join([texts[r] for r in sent[rows]])
+                        out.append({"bucket": k, "claims": b"", **dict(zip(_PACKED, (*packed, text)))})
                     yield pa.RecordBatch.from_pylist(out, pa.schema(
-                        [("bucket", pa.int32())] + [(c, pa.binary()) for c in ("docs", "keys", "starts", "sizes", "bytes")]))
+                        [("bucket", pa.int32()), ("claims", pa.binary())] + [(c, pa.binary()) for c in _PACKED]))
 
-    return X.map_batches(docs, run, _SEGMENTS)
+    return X.map_batches(docs, run, "bucket int, claims binary, " + ", ".join(f"{c} binary" for c in _PACKED))
 
 
 def first_holders(contents: list[bytes], holders: np.ndarray, length: int) -> np.ndarray:
@@ -145,18 +196,15 @@ def first_holders(contents: list[bytes], holders: np.ndarray, length: int) -> np
     return out
 
 
-def _covered(table: pa.Table, length: int) -> pa.Table:
-    """Byte runs of each document that an earlier document holds, within one bucket."""
+def _first_held(table: pa.Table, length: int) -> pa.Table:
+    """Runs of string starts within one bucket: the claimed ones, and those that no earlier document holds (``own``)."""
     docs, keys = _joined(table, "docs", np.int64), _joined(table, "keys", np.uint32)
     starts, sizes = _joined(table, "starts", np.int64), _joined(table, "sizes", np.int32).astype(np.int64)
     data, ends = b"".join(table["bytes"].to_pylist()), np.cumsum(sizes)
-    # Equal segments are sorted once, for the first document that has them.
-    number: dict[tuple[int, bytes], int] = {}
-    same = np.array([number.setdefault((k, data[e - n:e]), len(number)) for k, e, n in zip(keys.tolist(), ends, sizes)])
-    holder = np.full(len(number), np.iinfo(np.int64).max)
-    np.minimum.at(holder, same, docs)
-    contents = sorted(range(len(number)), key=(named := list(number)).__getitem__)
-    least: list[np.ndarray] = [np.zeros(0, np.int64)] * len(number)
+    number, same, holder, others = _reduce(docs, keys, _joined(table, "common", bool), [data[e - n:e] for e, n in zip(ends, sizes)])
+    named = list(number)
+    contents = sorted(range(len(named)), key=named.__getitem__)
+    least: list[np.ndarray] = [np.zeros(0, np.int64)] * len(named)
     batch, size = [], 0
 
     def sort():
@@ -177,17 +225,33 @@ def _covered(table: pa.Table, length: int) -> pa.Table:
         size += len(named[c][1]) + 1
     if batch:
         sort()
-    count = sizes - length + 1
-    first = np.cumsum(count) - count
-    row = np.repeat(np.arange(len(docs)), count)
-    earlier = np.concatenate([least[c] for c in same]) < docs[row]
-    edge = earlier.copy()
-    edge[1:] &= ~(earlier[:-1] & (row[1:] == row[:-1]))
-    close = earlier.copy()
-    close[:-1] &= ~(earlier[1:] & (row[1:] == row[:-1]))
-    opened, closed = np.flatnonzero(edge), np.flatnonzero(close)
-    return pa.table({"doc_id": docs[row[opened]], "begin": starts[row[opened]] + opened - first[row[opened]],
-                     "end": starts[row[closed]] + closed - first[row[closed]] + length})
+    rows = np.flatnonzero(docs == holder[same])
+    count = sizes[rows] - length + 1
+    row = np.repeat(rows, count)
+    at = starts[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    own = np.concatenate([np.zeros(0, np.int64), *[least[c] for c in same[rows]]]) == docs[row]
+    row, at = row[own], at[own]
+    new = np.ones(len(at), bool)
+    new[1:] = (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at))[:len(first)] - 1
+    claims = _joined(table, "claims", np.int64).reshape(-1, 3)
+    return pa.table({"doc_id": np.concatenate([claims[:, 0], docs[row[first]]]), "begin": np.concatenate([claims[:, 1], at[first]]),
+                     "end": np.concatenate([claims[:, 2], at[last] + 1]), "own": np.arange(len(claims) + len(first)) >= len(claims)})
+
+
+def _spans(size: int, begin: np.ndarray, end: np.ndarray, own: np.ndarray, length: int) -> list[dict[str, int]]:
+    """Maximal byte runs of a text under the strings that are claimed and not its own."""
+    marks = np.zeros((2, size + 1), np.int64)
+    np.add.at(marks, (own.astype(np.int64), np.minimum(begin, size)), 1)
+    np.add.at(marks, (own.astype(np.int64), np.minimum(end, size)), -1)
+    claimed, held = np.cumsum(marks, axis=1) > 0
+    at = np.flatnonzero(claimed & ~held)
+    if not len(at):
+        return []
+    gap = np.flatnonzero(np.diff(at) > length)
+    opened, closed = at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)] + length
+    return [{"begin": x, "end": min(y, size)} for x, y in zip(opened.tolist(), closed.tolist())]
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -204,25 +268,26 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
     named = docs.where("doc_id IS NOT NULL")
+    # A segment has less than 1.5 times the length, so the segments of an anchor fit one sort.
+    crowd = SORT_BYTES // (2 * length)
     shared = (_anchors(named, length, buckets).groupBy("bucket")
-              .applyInArrow(_shared_anchors, "doc_id long, shared binary")
-              .groupBy("doc_id").agg(F.collect_list("shared").alias("shared")))
-    runs = (_segment_rows(named.join(shared, "doc_id").select("doc_id", "text", "shared"), length, buckets)
-            .groupBy("bucket").applyInArrow(lambda t: _covered(t, length), "doc_id long, begin long, end long")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("runs")))
+              .applyInArrow(lambda t: _shared_anchors(t, crowd), "doc_id long, shared binary, crowded binary")
+              .groupBy("doc_id").agg(F.collect_list("shared").alias("shared"), F.collect_list("crowded").alias("crowded")))
+    runs = (_segment_rows(named.join(shared, "doc_id").select("doc_id", "text", "shared", "crowded"), length, buckets)
+            .groupBy("bucket").applyInArrow(lambda t: _first_held(t, length), "doc_id long, begin long, end long, own boolean")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "own")).alias("runs")))
 
     def cut(batches):
         for batch in batches:
             raw, offsets = X.text_buffer(batch.column("text"))
+            runs = batch.column("runs")
             for a, b in X.slices(offsets, 8 * X.SLICE_BYTES):
                 removed, kept = [], []
                 for i in range(a, b):
                     text, spans = raw[offsets[i]:offsets[i + 1]], []
-                    for run in batch.column("runs")[i].as_py() or ():
-                        if spans and run["begin"] <= spans[-1]["end"]:
-                            spans[-1]["end"] = max(spans[-1]["end"], run["end"])
-                        else:
-                            spans.append(run)
+                    if runs[i].is_valid:
+                        begin, end, own = (c.to_numpy(zero_copy_only=False) for c in runs[i].values.flatten())
+                        spans = _spans(len(text), begin, end, own, length)
                     bounds = [0, *[x for s in spans for x in (s["begin"], s["end"])], len(text)]
                     removed.append(spans)
                     kept.append(b"".join(text[x:y].tobytes() for x, y in zip(bounds[::2], bounds[1::2])))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from audioframe.llm import repeated_passages
 from audioframe.llm.components import connected_components
 from audioframe.llm.decontamination import find_leaks
 from audioframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -88,9 +90,7 @@ def test_leaks_equal_a_search_for_every_window(spark):
     assert (longest.item_word, longest.doc_word, longest.n_words) == (0, 1, 25)
 
 
-def test_repeated_bytes_equal_a_plain_scan(spark):
-    texts = [t if t is None else t[:4000] for t in odd_texts()] + ["é" * 60, "xé" + "é" * 40, prose(1, 120)[17:90]]
-    rows = {r.doc_id: r for r in remove_repeats(documents(spark, texts), 50).collect()}
+def _equals_a_plain_scan(rows, texts):
     seen: set[bytes] = set()
     for i, t in enumerate(texts):
         data = (t or "").encode()
@@ -100,3 +100,28 @@ def test_repeated_bytes_equal_a_plain_scan(spark):
         assert bytes(rows[i].kept_text) == bytes(c for k, c in enumerate(data) if k not in gone), i
         assert sum(r.end - r.begin for r in rows[i].removed) == len(gone)
         assert all(a.end < b.begin for a, b in itertools.pairwise(rows[i].removed))
+
+
+def test_repeated_bytes_equal_a_plain_scan(spark):
+    texts = [t if t is None else t[:4000] for t in odd_texts()] + ["é" * 60, "xé" + "é" * 40, prose(1, 120)[17:90]]
+    _equals_a_plain_scan({r.doc_id: r for r in remove_repeats(documents(spark, texts), 50).collect()}, texts)
+
+
+def test_a_passage_in_every_document_is_dealt_out(spark, monkeypatch):
+    # Texts made up for the test: one passage after and before differing words, which some documents share.
+    texts = [prose(100 + i // 2, 12) + " " + prose(1, 30) + " " + prose(300 + i // 3, 12) for i in range(60)]
+    monkeypatch.setattr(repeated_passages, "SORT_BYTES", 1000)
+    groups, made = [], repeated_passages._segment_rows
+
+    def segment_rows(*args):
+        rows = made(*args)
+        groups.extend(rows.collect())
+        return rows
+
+    monkeypatch.setattr(repeated_passages, "_segment_rows", segment_rows)
+    _equals_a_plain_scan({r.doc_id: r for r in remove_repeats(documents(spark, texts).coalesce(1), 50).collect()}, texts)
+    held = Counter()
+    for r in groups:
+        for key, size in zip(np.frombuffer(r["keys"], np.uint32).tolist(), np.frombuffer(r["sizes"], np.int32).tolist()):
+            held[r.bucket, key] += size
+    assert held and max(held.values()) <= 1000
