@@ -215,7 +215,8 @@ def _first_held(table: pa.Table, length: int) -> pa.Table:
     for i, c in enumerate(contents):
         key = named[c][0]
         alone = (i == 0 or named[contents[i - 1]][0] != key) and (i + 1 == len(contents) or named[contents[i + 1]][0] != key)
-        if alone:
+        if alone and not others[c]:
+            # A string of a crowded anchor that one document alone has.
             least[c] = np.full(len(named[c][1]) - length + 1, holder[c])
             continue
         if size >= SORT_BYTES and named[batch[-1]][0] != key:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -125,3 +126,20 @@ def test_a_passage_in_every_document_is_dealt_out(spark, monkeypatch):
         for key, size in zip(np.frombuffer(r["keys"], np.uint32).tolist(), np.frombuffer(r["sizes"], np.int32).tolist()):
             held[r.bucket, key] += size
     assert held and max(held.values()) <= 1000
+
+
+def test_equal_passages_are_found_by_sorting_suffixes(monkeypatch):
+    text, sorted_texts, find = prose(5, 20).encode()[:60], [], repeated_passages.first_holders
+
+    def first_holders(contents, *args):
+        sorted_texts.extend(contents)
+        return find(contents, *args)
+
+    monkeypatch.setattr(repeated_passages, "first_holders", first_holders)
+    number = lambda kind, *values: np.array(values, kind).tobytes()
+    own = repeated_passages._first_held(pa.table({
+        "bucket": [0], "claims": [b""], "docs": [number(np.int64, 4, 2)], "keys": [number(np.uint32, 7, 7)],
+        "starts": [number(np.int64, 5, 9)], "sizes": [number(np.int32, 60, 60)], "common": [number(bool, False, False)],
+        "bytes": [text + text]}), 50)
+    assert own.to_pylist() == [{"doc_id": 2, "begin": 9, "end": 20, "own": True}]
+    assert sorted_texts == [text]
