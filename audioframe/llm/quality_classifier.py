@@ -10,11 +10,13 @@ from audioframe.llm import text as X
 from audioframe.llm.byte_cnn import WINDOW, ByteCnn, cut_windows, frequent_symbols
 from audioframe.llm.training import labelled_sample
 
-#: Labelled documents that the classifier is fitted on, and chunks taken from each.
+#: Labelled documents that the classifier is fitted on, and chunks of each that train the network.
 SAMPLE_DOCS, SAMPLE_CHUNKS = 4000, 8
 EPOCHS = 3
 #: Chunks start this many bytes apart, so neighbours share a quarter.
 STEP = WINDOW * 3 // 4
+# Text bytes whose chunks are scored together while fitting.
+_AT_ONCE = 1 << 20
 
 
 class QualityModel:
@@ -69,7 +71,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DO
         weight = len(good) / (2 * np.bincount(good, minlength=2)[good[owner]])
         again = np.repeat(np.arange(len(owner)), np.maximum(1, np.round(weight)).astype(np.int64))
         model.network.fit(chunks[again], good[owner][again], EPOCHS)
-        model.weights = _logistic(_summary(model.chunk_scores(chunks), own), good)
+        # Least and greatest scores grow with the number of chunks, so the weights see all of them.
+        scores = [model.chunk_scores(model.network.read(raw[a:a + _AT_ONCE + WINDOW], starts[i:j] - a, lengths[i:j]))
+                  for a in range(0, max(1, len(raw)), _AT_ONCE) for i, j in [np.searchsorted(starts, [a, a + _AT_ONCE])]]
+        model.weights = _logistic(_summary(np.concatenate(scores), first), good)
     else:
         share = (good.sum() + 1) / (len(good) + 2)
         model.weights[0] = np.log(share / (1 - share))

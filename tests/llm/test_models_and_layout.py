@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from audioframe.llm import quality_classifier
 from audioframe.llm.boosted_trees import isotonic
 from audioframe.llm.language_id import fit_languages, identify_languages
 from audioframe.llm.mixing import mix_sources, temperature_mix
@@ -46,6 +47,21 @@ def test_quality_of_unseen_texts(spark):
     assert fit_quality(docs, labels.limit(0)).combine(np.zeros(0), np.array([0, 0])) == pytest.approx([0.5])
 
 
+def test_quality_weights_are_fitted_on_every_chunk(spark, monkeypatch):
+    # Texts made up for the test: every third has odd signs, and long ones have far more than 8 chunks.
+    texts = [prose(i, 900 if i % 2 else 40).replace(" ", " " if i % 3 else "## ") for i in range(40)]
+    docs, seen, fit = documents(spark, texts), [], quality_classifier._summary
+
+    def summary(scores, first):
+        seen.append(np.diff(first).tolist())
+        return fit(scores, first)
+
+    monkeypatch.setattr(quality_classifier, "_summary", summary)
+    fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("label")))
+    sizes = [len(t.encode()) for t in texts]
+    assert seen == [[1 + max(0, -(-(n - 256) // 192)) for n in sizes]] and max(seen[0]) > 8
+
+
 def test_toxicity_of_unseen_texts(spark):
     # Insults and labels are made up for the test.
     texts = [prose(i, 60) + (" you idiot, worthless scum! " if i % 5 == 0 else " ") + prose(i + 999, 30) for i in range(300)]
