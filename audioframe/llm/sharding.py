@@ -38,7 +38,7 @@ class _Node:
     bits: int = _KEY_BITS
 
 
-def _coordinates(docs: DataFrame) -> DataFrame:
+def _coordinates(docs: DataFrame, order: str | None) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text).cast("long") + 1
     tie = (F.shiftleft(F.pmod(F.xxhash64(text), F.lit(1 << _TEXT)), _ID)
@@ -47,11 +47,13 @@ def _coordinates(docs: DataFrame) -> DataFrame:
     values = {
         "size": F.least(F.lit(top), (F.log2(size.cast("double")) * (1 << 11)).cast("long")),
         "lang": F.pmod(F.xxhash64("lang"), F.lit(top + 1)), "source": F.pmod(F.xxhash64("source"), F.lit(top + 1))}
-    return docs.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.array(
+    turn = [F.col(order).alias("turn")] if order else []
+    return docs.select("doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), *turn, F.array(
         *[F.shiftleft(values[d].cast("long"), _TEXT + _ID).bitwiseOR(tie) for d in _DIMENSIONS]).alias("keys"))
 
 
-def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None) -> DataFrame:
+def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None,
+              order: str | None = None) -> DataFrame:
     """Deal every row to one of ``shards`` shards, or as many as ``target_bytes`` each asks for.
 
     ``docs`` needs doc_id, text, lang and source; other columns are ignored. A
@@ -59,12 +61,14 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     Columns: doc_id, size, text_crc32 (of the UTF-8 bytes), shard from 0 and
     slot, gapless from 0 in each shard. Nulls are values like any other.
     Repeated rows are dealt each; rows equal in id and text share a shard. An
-    empty table gives no rows.
+    empty table gives no rows. ``order`` names a column of the form that
+    :func:`audioframe.llm.mixing.reading_order` makes; slots then follow it.
     """
     if (shards is None) == (target_bytes is None):
         raise ValueError("give either shards or target_bytes")
     spark = docs.sparkSession
-    rows = stored(_coordinates(docs), "shard-coordinates")
+    rows = stored(_coordinates(docs, order), "shard-coordinates")
+    kept = [c for c in rows.columns if c != "keys"]
     total = rows.agg(F.sum("size")).first()[0] or 0
     shards = shards or max(1, -(-total // target_bytes))
     rows = rows.withColumn("shard", F.lit(0))
@@ -80,7 +84,7 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
             rows.join(F.broadcast(cuts), "shard", "left")
             .withColumn("shard", F.when(F.get("keys", F.col("dimension")) >= F.col("cut"), F.col("right"))
                         .otherwise(F.col("shard")))
-            .select("doc_id", "size", "text_crc32", "keys", "shard"), "shard-level")
+            .select(*kept, "keys", "shard"), "shard-level")
         nodes = {k: n for k, n in nodes.items() if n.shards == 1}
         for k, n in open_nodes.items():
             left = n.shards // 2
@@ -137,10 +141,14 @@ def _narrow(rows: DataFrame, nodes: dict[int, _Node]) -> bool:
 
 def _slots(rows: DataFrame) -> DataFrame:
     """Number the rows of each shard, part by part, so that no task sorts a whole shard."""
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(_PARTS)).cast("int"))
+    part, within = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(_PARTS)), ["doc_id", "text_crc32"]
+    if "turn" in rows.columns:
+        # The top 6 bits of a block's hash cut each pass into parts that keep the order.
+        part, within = F.col("turn.pass") * _PARTS + F.shiftright("turn.block", 58) + _PARTS // 2, ["turn", *within]
+    rows = rows.withColumn("part", part.cast("int"))
     counts = rows.groupBy("shard", "part").count()
     before = counts.select("shard", "part", (F.sum("count").over(Window.partitionBy("shard").orderBy("part"))
                                              - F.col("count")).alias("before"))
-    nth = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32"))
+    nth = F.row_number().over(Window.partitionBy("shard", "part").orderBy(*within))
     return (rows.withColumn("nth", nth).join(before, ["shard", "part"])
             .select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("nth") - 1).alias("slot")))

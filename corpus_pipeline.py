@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audioframe.llm.decontamination import find_leaks
-from audioframe.llm.mixing import mix_sources
+from audioframe.llm.mixing import mix_sources, reading_order
 from audioframe.llm.near_duplicates import drop_near_duplicates
 from audioframe.llm.sharding import kd_shards
 from audioframe.llm.storage import stored
@@ -42,13 +42,16 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to twice, to level the sources' shares."""
-    return mix_sources(docs, max_passes=2.0).select(*docs.columns)
+    """Every document once, and those of small sources up to twice, to level the sources' shares.
+
+    The number of the pass that reads a row is kept as mix_pass.
+    """
+    return mix_sources(docs, max_passes=2.0)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shard and slot of every row, in 16 shards of near-equal bytes."""
-    return kd_shards(docs, shards=16)
+    """Shard and slot of every row, in 16 shards of near-equal bytes; a shard's slots follow the passes."""
+    return kd_shards(reading_order(docs), shards=16, order="mix_key")
 
 
 STAGES = [

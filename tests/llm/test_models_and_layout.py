@@ -15,6 +15,7 @@ from audioframe.llm.mixing import mix_sources, temperature_mix
 from audioframe.llm.quality_classifier import fit_quality, score_quality
 from audioframe.llm.sharding import kd_shards
 from audioframe.llm.toxicity import fit_toxicity, score_toxicity
+from corpus_pipeline import deal_to_shards, mix_to_weights
 from corpus_rows import documents, odd_texts, prose
 
 STEMS = {"aa": ("the", "ing", "wh", "ou"), "bb": ("schl", "ung", "ä", "ein")}
@@ -111,3 +112,16 @@ def test_shards_are_even_whole_and_gapless(spark):
     assert sorted(slots) == list(range(6)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(sizes.values()) - min(sizes.values()) <= 3 * max(r["size"] for r in rows)
     assert kd_shards(docs.limit(0), target_bytes=100).count() == 0
+
+
+def test_readings_of_a_document_lie_in_different_passes(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(150)]).withColumn(
+        "source", F.when(F.col("doc_id") % 5 == 0, "small").otherwise("large"))
+    rows = deal_to_shards(spark, mix_to_weights(spark, docs, ""), "").collect()
+    slots = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.slot):
+        slots[r.shard].append(r.doc_id)
+    assert len(rows) > 150 and {d for ids in slots.values() for d in ids} == set(range(150))
+    for shard, ids in slots.items():
+        assert sorted(r.slot for r in rows if r.shard == shard) == list(range(len(ids)))
+        assert len(set(ids[:len(set(ids))])) == len(set(ids)), "every document is read before any is read again"
