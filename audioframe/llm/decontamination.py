@@ -1,7 +1,7 @@
-"""Verbatim benchmark passages in documents, found with suffix arrays over the documents.
+"""Verbatim benchmark passages in documents, found with sorted word windows of the documents.
 
 Each slice of documents is a shard: its word positions that could open a match
-are sorted by the words that follow, and every benchmark suffix is looked up by
+are sorted by the next ``window`` words, and every benchmark window is looked up by
 binary search. Neighbouring hits on the same diagonal join into the longest
 verbatim matches. Documents never leave the task that reads them.
 """
