@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audioframe.llm import quality_rules
+from audioframe.llm.conversation_trie import conversation_trie
 from audioframe.llm.decontamination import find_leaks
 from audioframe.llm.language_id import fit_languages, identify_languages
 from audioframe.llm.mixing import mix_sources, reading_order
 from audioframe.llm.near_duplicates import near_duplicates
+from audioframe.llm.nearest_vectors import nearest_vectors
 from audioframe.llm.quality_classifier import fit_quality, score_quality
 from audioframe.llm.repeated_passages import remove_repeats
 from audioframe.llm.sharding import kd_shards
+from audioframe.llm.source_divergence import source_divergence
 from audioframe.llm.token_counts import token_counts
 from audioframe.llm.toxicity import fit_toxicity, score_toxicity
 from audioframe.tables import read_table
@@ -97,6 +100,22 @@ def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _predicted(score_quality(docs, model), 0.3)
 
 
+def audit_source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each favours."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def search_nearest_vectors(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """The 20 nearest rows for every embedding whose vec_id is divisible by ``every``."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % every == 0), k=20)
+
+
+def build_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every shared opening of the rebuilt conversations, with the words that sharing it saves."""
+    return conversation_trie(read_table(spark, tables_dir, "conversations"))
+
+
 def _predicted(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
