@@ -86,11 +86,10 @@ def transcribe_chunks(chunks: DataFrame, recognizer: Recognizer,
     src = chunks
     if concurrency is not None:
         src = balance_recognition(src, concurrency, [keep[0], "chunk_index"])
-    sent = send_chunks(src, recognizer, cols)
-    text, kind = replies.parsed_reply("http_status", "body", "_text", "_kind")
+    sent = replies.read_replies(send_chunks(src, recognizer, cols), text="_text", kind="_kind")
     upstream = F.col(error) if error else F.lit(None).cast("string")
     return sent.select(
         *keep, "chunk_index",
-        F.when(F.col("_sent"), text).alias("text"),
-        F.when(F.col("_sent"), kind).otherwise(upstream).alias("error"),
+        F.when(F.col("_sent"), F.col("_text")).alias("text"),
+        F.when(F.col("_sent"), F.col("_kind")).otherwise(upstream).alias("error"),
         "http_status", "attempts")

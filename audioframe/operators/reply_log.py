@@ -43,7 +43,7 @@ DEFAULT_TIMEOUT_S = 60
 
 def parse_replies(log: DataFrame) -> DataFrame:
     """Adds ``text`` and ``error_kind`` of every reply, from one parse of its body."""
-    return log.select("*", *R.parsed_reply("http_status", "body", "text", "error_kind"))
+    return R.read_replies(log)
 
 
 def dedupe_reply_log(log: DataFrame) -> DataFrame:
@@ -131,20 +131,25 @@ def pending_chunks(log: DataFrame) -> DataFrame:
     """Chunks that still need a request: never sent, or whose last attempt failed.
 
     A source expects chunks 0 to m - 1, m its largest known ``n_chunks``;
-    without one (live streams) the chunks seen. Missing indices are generated
-    per source with ``sequence`` and ``explode``, spread over tasks by source.
+    without one (live streams) the chunks seen. The expected chunks join the
+    replies as rows of their own, so one grouping by chunk finds both kinds.
     """
-    s = chunk_state(log)
-    per_source = s.groupBy("source").agg(F.max("n_chunks").alias("m"))
-    failed = s.filter(F.col("error").isNotNull()).join(per_source, "source") \
-        .filter(F.col("m").isNull() | (F.col("chunk_index") < F.col("m"))).select(
-        *CHUNK_KEY, F.col("error").alias("reason"), F.col("n_attempts").alias("attempts_so_far"))
-    expected = per_source.filter(F.col("m") > 0).select(
-        "source", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("chunk_index"))
-    never = expected.join(s.select(*CHUNK_KEY), list(CHUNK_KEY), "left_anti").select(
-        *CHUNK_KEY, F.lit(NEVER_SENT).alias("reason"), F.lit(0).cast("long").alias("attempts_so_far"))
-    return failed.unionByName(never).select(
-        "source", F.col("chunk_index").cast("int"), "reason", F.col("attempts_so_far").cast("long"))
+    known = log.groupBy("source").agg(F.max("n_chunks").alias("m")).where(F.col("m").isNotNull())
+    expected = known.where("m > 0").select("source", F.explode(F.sequence(F.lit(0), F.col("m") - 1)).alias("chunk_index"))
+    none = F.lit(None)
+    rows = (parse_replies(log).select(*CHUNK_KEY, "reply_id", "attempt", "error_kind")
+            .unionByName(expected.select(*CHUNK_KEY, none.cast("long").alias("reply_id"), none.cast("int").alias("attempt"),
+                                         none.cast("string").alias("error_kind")))
+            .repartition(*CHUNK_KEY).dropDuplicates([*CHUNK_KEY, "reply_id"]))
+    sent = F.col("reply_id").isNotNull()
+    chunks = rows.groupBy(*CHUNK_KEY).agg(
+        F.count("reply_id").alias("attempts_so_far"), F.count_if(~sent).alias("_expected"),
+        F.max_by("error_kind", F.when(sent, F.struct("attempt", "reply_id"))).alias("_error"))
+    reason = F.when(F.col("attempts_so_far") == 0, F.lit(NEVER_SENT)).otherwise(F.col("_error"))
+    open_chunks = chunks.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    columns = ["source", F.col("chunk_index").cast("int"), "reason", "attempts_so_far"]
+    beyond = open_chunks.where("_expected = 0").join(known, "source", "left_anti")
+    return open_chunks.where("_expected > 0").select(*columns).unionByName(beyond.select(*columns))
 
 
 def retry_outcomes(log: DataFrame, max_attempts: int = 4) -> DataFrame:
@@ -234,7 +239,8 @@ def reconcile(expected: DataFrame, log: DataFrame) -> DataFrame:
     """
     last = log.groupBy("source", "chunk_index").agg(
         F.max_by(F.struct("http_status", "body"), F.struct("attempt", "reply_id")).alias("r"))
-    answered = last.filter(R.error_kind("r.http_status", "r.body").isNull()).select("source", "chunk_index")
+    answered = R.read_replies(last.select("source", "chunk_index", "r.*")).filter(F.col("error_kind").isNull()) \
+        .select("source", "chunk_index")
     inside = F.col("chunk_index").between(0, F.col("expected_chunks") - 1)
     return expected.join(answered, expected["path"] == answered["source"], "left") \
         .groupBy("path", "expected_chunks").agg(

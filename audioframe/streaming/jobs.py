@@ -163,8 +163,7 @@ def chunk_updates(replies: DataFrame) -> DataFrame:
     The last attempt is the largest (attempt, reply_id), which is the same
     whatever order replies arrive in and however often a row is replayed.
     """
-    parsed = replies.select("source", "chunk_index", "attempt", "reply_id",
-                            *R.parsed_reply("http_status", "body", "text", "error_kind"))
+    parsed = R.read_replies(replies)
     order = F.struct("attempt", "reply_id")
     return parsed.groupBy("source", "chunk_index").agg(
         F.max_by(F.struct("attempt", "reply_id", "text", "error_kind"), order).alias("last"))
@@ -233,9 +232,8 @@ def stream_assemble_replies(spark: SparkSession, tables_dir: str,
 
 def error_windows(replies: DataFrame, lateness: str, window: str = WINDOW) -> DataFrame:
     """Streaming counts of replies, failures and timeouts per event-time window of sending."""
-    parsed = replies.withWatermark("sent_at", lateness) \
-        .dropDuplicatesWithinWatermark(["reply_id"]) \
-        .select("sent_at", "http_status", R.error_kind("http_status", "body").alias("error_kind"))
+    parsed = R.read_replies(replies.withWatermark("sent_at", lateness)
+                            .dropDuplicatesWithinWatermark(["reply_id"]))
     return parsed.groupBy(F.window("sent_at", window).alias("w")).agg(
         F.count(F.lit(1)).alias("n_replies"),
         F.count("error_kind").alias("n_failed"),

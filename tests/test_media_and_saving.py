@@ -8,7 +8,7 @@ import os
 import pytest
 
 from audio_fixtures import script_wav
-from audioframe.functions.replies import error_kind
+from audioframe.functions.replies import read_replies
 from audioframe.operators.recognizers import HttpRecognizer, LevelRecognizer
 from audioframe.operators.reply_log import daily_sources_approx, reconcile
 from audioframe.plans import jobs as J
@@ -103,9 +103,14 @@ def test_http_recogniser_uploads_one_audio_part_and_retries():
 def test_only_one_whole_json_object_is_a_valid_reply(spark):
     bodies = {'{"transcription": "x"}': None, ' {"transcription": null} ': None, "{}": "missing_field",
               '{"transcription": "x"} junk': "invalid_json", "{'transcription': 'x'}": "invalid_json",
-              '{"transcription": "x"}, {}': "invalid_json", '"x"': "invalid_json", "": "invalid_json", "[1]": "invalid_json"}
+              '{"transcription": "x"}, {}': "invalid_json", '"x"': "invalid_json", "": "invalid_json", "[1]": "invalid_json",
+              '{"transcription": "x"}] junk': "invalid_json", '{"transcription": "x", "p": NaN}': "invalid_json",
+              '{"transcription": "x"}} {': "invalid_json", None: "invalid_json"}
     df = spark.createDataFrame([(200, b) for b in bodies], "status int, body string")
-    assert {r.body: r.kind for r in df.select("body", error_kind("status", "body").alias("kind")).collect()} == bodies
+    read = read_replies(df, "status")
+    assert {r.body: r.error_kind for r in read.collect()} == bodies
+    assert [r.text for r in read.where("error_kind IS NULL").collect()] == ["x", None]
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 2
 
 
 def test_reconciled_log_counts_answers_inside_and_outside_the_recording(spark):
