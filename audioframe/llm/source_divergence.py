@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from audioframe.llm import text as X
 from audioframe.llm.storage import stored
 
-#: Postings of one slice of a language's terms, and places of the accumulators that one task returns.
-SLICE_POSTINGS = 1 << 20
+#: Postings of one slice of a language's terms (but no fewer than it has pairs of sources),
+#: and places of the accumulators that one task returns.
+SLICE_POSTINGS = 1 << 16
 ROW_PLACES = 1 << 20
 
 #: Shares are whole numbers of parts in this many.
@@ -139,11 +140,13 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10)
     groups = (docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
               .fillna(0, ["total", "postings", "terms", "lang_total"]))
     lang = Window.partitionBy("lang")
+    pairs = F.pow(F.count("*").over(lang), 2)
     groups = stored(
         groups.withColumn("absent", F.coalesce(_share(F.lit(0), "total"), F.lit(1)))
         .withColumn("peer", F.row_number().over(lang.orderBy("source")) - 1)
-        .withColumn("slices", F.ceil((F.sum("postings").over(lang) + 1) / SLICE_POSTINGS).cast("int"))
-        .withColumn("blocks", F.ceil(F.pow(F.count("*").over(lang), 2) / ROW_PLACES).cast("int")), "divergence-groups")
+        .withColumn("slices", F.ceil(
+            (F.sum("postings").over(lang) + 1) / F.greatest(pairs, F.lit(SLICE_POSTINGS))).cast("int"))
+        .withColumn("blocks", F.ceil(pairs / ROW_PLACES).cast("int")), "divergence-groups")
 
     shares = (postings.join(groups, ["lang", "source"])
               .withColumn("share", _share("n", "total")).withColumn("lang_share", _share("lang_n", "lang_total")))
