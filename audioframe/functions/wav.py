@@ -68,6 +68,10 @@ class WavInfo:
     def n_frames(self) -> int:
         return self.data_len // self.frame_bytes
 
+    def frames(self, data, start: int, stop: int) -> np.ndarray:
+        """Frames ``[start, stop)`` of the file whose header this is."""
+        return samples_int16(data, self, start, stop)
+
 
 def parse_wav(data: bytes | memoryview) -> WavInfo:
     """Read the header of a RIFF/WAVE file holding integer PCM.
@@ -92,7 +96,7 @@ def parse_wav(data: bytes | memoryview) -> WavInfo:
         if cid == b"fmt ":
             if size < 16 or body + 16 > n:
                 raise WavError(REASON_BAD_HEADER, "fmt chunk cut off")
-            tag, channels, rate, _byte_rate, _align, bits = struct.unpack_from("<HHIIHH", data, body)
+            tag, channels, rate, _byte_rate, _align, bits = struct.unpack("<HHIIHH", bytes(data[body:body + 16]))
             if tag == WAVE_FORMAT_EXTENSIBLE:
                 if size < 40 or body + 40 > n:
                     raise WavError(REASON_BAD_HEADER, "extensible fmt chunk cut off")
@@ -125,7 +129,7 @@ def samples_int16(data: bytes | memoryview, info: WavInfo, start: int = 0,
     width = info.bits // 8
     lo = info.data_offset + start * info.frame_bytes
     hi = info.data_offset + stop * info.frame_bytes
-    raw = np.frombuffer(data, dtype=np.uint8, count=hi - lo, offset=lo)
+    raw = np.frombuffer(data[lo:hi], dtype=np.uint8)
     if width == 1:
         out = (raw.astype(np.int16) - 128) * 256
     elif width == 2:
@@ -230,19 +234,22 @@ def to_int16(x: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(x), -32768, 32767).astype("<i2")
 
 
-def mono16k_range(data, info: WavInfo, j0: int, j1: int,
-                  resampler: Resampler | None) -> np.ndarray:
-    """Frames ``[j0, j1)`` of the recording as 16 kHz mono int16."""
+def mono16k_range(data, info, j0: int, j1: int, resampler: Resampler | None) -> np.ndarray:
+    """Frames ``[j0, j1)`` of the recording as 16 kHz mono int16.
+
+    ``info`` is a WAV header or another opened recording
+    (:class:`audioframe.functions.decoders.Recording`).
+    """
     if j1 <= j0:
         return np.empty(0, dtype="<i2")
     if resampler is None:
-        frames = samples_int16(data, info, j0, j1)
+        frames = info.frames(data, j0, j1)
         if info.channels == 1:
             return np.ascontiguousarray(frames[:, 0]).astype("<i2", copy=False)
         return to_int16(downmix(frames))
     s0, s1 = resampler.input_span(j0, j1)
     lo, hi = max(0, s0), min(info.n_frames, s1)
-    x = downmix(samples_int16(data, info, lo, hi))
+    x = downmix(info.frames(data, lo, hi))
     return to_int16(resampler.run(x, lo, info.n_frames, j0, j1))
 
 
@@ -254,17 +261,20 @@ def chunk_frames(chunk_ms: int, rate: int = TARGET_RATE) -> int:
     return num // 1000
 
 
-def iter_chunks(data, info: WavInfo, chunk_ms: int = DEFAULT_CHUNK_MS
+def iter_chunks(data, info, chunk_ms: int = DEFAULT_CHUNK_MS, first: int = 0, last: int | None = None
                 ) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """Yield ``(chunk_index, start_frame, end_frame, int16 samples)`` at 16 kHz mono.
 
-    Chunks are consecutive and do not overlap; only the last may be short and
-    it is not padded. Only one chunk is held in memory at a time.
+    Chunks are consecutive and do not overlap; only the recording's last may be
+    short and it is not padded. Only one chunk is held in memory at a time.
+    With ``first`` and ``last``, only the chunks from one to before the other
+    are read.
     """
     w = chunk_frames(chunk_ms)
     resampler = None if info.sample_rate == TARGET_RATE else Resampler(info.sample_rate)
     n = resampled_length(info.n_frames, info.sample_rate)
-    for i, j0 in enumerate(range(0, n, w)):
+    stop = n if last is None else min(n, last * w)
+    for i, j0 in enumerate(range(first * w, stop, w), first):
         j1 = min(j0 + w, n)
         yield i, j0, j1, mono16k_range(data, info, j0, j1, resampler)
 

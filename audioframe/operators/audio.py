@@ -22,9 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from audioframe.functions import decoders as D
 from audioframe.functions import wav as wavlib
 from audioframe.functions.sources import idiv
 from audioframe.operators.arrow_map import map_rows
+from audioframe.sources.media import MISSING_FILE, StoredBytes
 
 _INT = T.IntegerType()
 _LONG = T.LongType()
@@ -308,27 +310,41 @@ PREPARED_FIELDS = _fields(("chunk_index", _INT), ("start_ms", _LONG), ("end_ms",
                           ("n_bytes", _LONG), ("wav", _BIN), ("error", _STR))
 
 
-def _prepare_row(chunk_ms):
-    def fn(content, upstream_error):
-        if upstream_error is not None:
-            yield (None, None, None, None, None, upstream_error)
-            return
-        if content is None:
-            yield (None, None, None, None, None, "no media")
+def _chunk_rows(data, recording, chunk_ms, skip=(), first=0, last=None):
+    """Prepared rows of a recording's chunks; those in ``skip`` are listed without their audio."""
+    w, n = wavlib.chunk_frames(chunk_ms), wavlib.resampled_length(recording.n_frames, recording.sample_rate)
+    stop = -(-n // w) if last is None else last
+
+    def row(i, body):
+        j0, j1 = i * w, min((i + 1) * w, n)
+        return (i, j0 * 1000 // wavlib.TARGET_RATE, j1 * 1000 // wavlib.TARGET_RATE, None if body is None else len(body), body, None)
+
+    at = first
+    for i in sorted(k for k in skip if first <= k < stop) + [stop]:
+        for k, _, _, samples in wavlib.iter_chunks(data, recording, chunk_ms, at, i) if at < i else ():
+            yield row(k, wavlib.encode_wav(samples))
+        if i < stop:
+            yield row(i, None)
+        at = i + 1
+
+
+def _prepare_row(chunk_ms, decoders):
+    none = (None,) * (len(PREPARED_FIELDS) - 1)
+
+    def fn(content, upstream_error, skip=None):
+        if upstream_error is not None or content is None:
+            yield none + (upstream_error or "no media",)
             return
+        any_chunk = False
         try:
-            info = wavlib.parse_wav(content)
-        except wavlib.WavError as e:
-            yield (None, None, None, None, None, _error_text(e))
+            for made in _chunk_rows(content, D.choose_decoder(content, decoders).open(content), chunk_ms, skip or ()):
+                any_chunk = True
+                yield made
+        except Exception as e:  # Whatever a decoder raises fails its own recording only.
+            yield none + (D.error_text(e),)
             return
-        any_chunk = False
-        for i, j0, j1, samples in wavlib.iter_chunks(content, info, chunk_ms):
-            any_chunk = True
-            body = wavlib.encode_wav(samples)
-            yield (i, j0 * 1000 // wavlib.TARGET_RATE, j1 * 1000 // wavlib.TARGET_RATE,
-                   len(body), body, None)
         if not any_chunk:
-            yield (None, None, None, None, None, None)
+            yield none + (None,)
     return fn
 
 
@@ -338,9 +354,10 @@ _SEGMENT_FIELDS = _fields(("_seg", _INT), ("_c0", _INT), ("_c1", _INT), ("_f0",
 _SEGMENT_INPUTS = [f.name for f in _SEGMENT_FIELDS]
 
 
-def _segment_row(chunk_ms, per_segment):
+def _segment_row(chunk_ms, per_segment, decoders):
     w = wavlib.chunk_frames(chunk_ms)
     none = (None,) * (len(_SEGMENT_FIELDS) - 1)
+    whole = (None,) * (len(_SEGMENT_FIELDS) - 2)
 
     def fn(content, upstream_error):
         if upstream_error is not None:
@@ -350,7 +367,11 @@ def _segment_row(chunk_ms, per_segment):
             yield none + ("no media",)
             return
         try:
-            info = wavlib.parse_wav(content)
+            decoder = D.choose_decoder(content, decoders)
+            if not isinstance(decoder, D.WavDecoder):
+                yield whole + (content, None)
+                return
+            info = decoder.open(content)
         except wavlib.WavError as e:
             yield none + (_error_text(e),)
             return
@@ -373,13 +394,16 @@ def _segment_row(chunk_ms, per_segment):
     return fn
 
 
-def _segment_chunks_row(chunk_ms):
-    w = wavlib.chunk_frames(chunk_ms)
+def _segment_chunks_row(chunk_ms, decoders):
+    w, prepare = wavlib.chunk_frames(chunk_ms), _prepare_row(chunk_ms, decoders)
     resamplers: dict[int, wavlib.Resampler] = {}
 
     def fn(seg, c0, c1, f0, rate, channels, bits, frames, piece, error):
         if c0 is None:
-            yield (None, None, None, None, None, error)
+            if piece is None:
+                yield (None, None, None, None, None, error)
+            else:
+                yield from prepare(piece, None)
             return
         fb = channels * bits // 8
         # The piece holds frames from f0 on; offsets are counted from the recording's start.
@@ -398,7 +422,8 @@ def _segment_chunks_row(chunk_ms):
 
 
 def prepare_segmented(media: DataFrame, keep: Sequence[str], content: str, error: str,
-                      chunk_ms: int, segment_chunks: int) -> DataFrame:
+                      chunk_ms: int, segment_chunks: int,
+                      decoders: Sequence[D.Decoder] = D.DEFAULT_DECODERS) -> DataFrame:
     """``prepare_chunks`` for long recordings: cut them up first, then prepare the pieces anywhere.
 
     A cheap pass reads each header and cuts the samples into byte slices of
@@ -408,21 +433,23 @@ def prepare_segmented(media: DataFrame, keep: Sequence[str], content: str, error
     chunks are the same, byte for byte, as those of the one-pass path, because
     each is computed from the same frames. This costs one shuffle of the
     recordings' bytes, so it suits inputs where a few recordings hold much of
-    the audio.
+    the audio. Formats other than WAV are not cut; they are prepared whole.
     """
     if segment_chunks < 1:
         raise ValueError("segment_chunks must be at least 1")
     segments = map_rows(media, keep, [content, error], _SEGMENT_FIELDS,
-                        fn=_segment_row(chunk_ms, segment_chunks))
+                        fn=_segment_row(chunk_ms, segment_chunks, decoders))
     spread_out = segments.repartition(F.col(keep[0]), F.col("_seg"))
     return map_rows(spread_out, keep, _SEGMENT_INPUTS, PREPARED_FIELDS,
-                    fn=_segment_chunks_row(chunk_ms))
+                    fn=_segment_chunks_row(chunk_ms, decoders))
 
 
 def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "content",
                    error: str | None = None,
                    chunk_ms: int = wavlib.DEFAULT_CHUNK_MS, spread: bool = False,
-                   segment_chunks: int | None = None) -> DataFrame:
+                   segment_chunks: int | None = None,
+                   decoders: Sequence[D.Decoder] = D.DEFAULT_DECODERS,
+                   skip: str | None = None) -> DataFrame:
     """Turn each recording into recogniser-ready WAV chunks in one pass.
 
     Decodes, resamples to 16 kHz, downmixes to mono, cuts ``chunk_ms`` pieces
@@ -435,6 +462,11 @@ def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "conten
     :func:`probe_audio`. With ``segment_chunks``, recordings are first cut
     into pieces of that many chunks and the pieces are prepared in parallel
     (see :func:`prepare_segmented`); the rows are the same.
+
+    ``decoders`` are asked in turn whether they read a recording's first
+    bytes; one that none reads, or on which one fails, gives an error row.
+    ``skip`` names a column of chunk indices, sorted or not, whose rows are
+    listed with a null ``wav``: nothing is decoded for them.
     """
     chunk_frames(chunk_ms)
     src = media
@@ -442,6 +474,75 @@ def prepare_chunks(media: DataFrame, keep: Sequence[str], content: str = "conten
         src = media.withColumn("_upstream_error", F.lit(None).cast("string"))
         error = "_upstream_error"
     if segment_chunks is not None:
-        return prepare_segmented(src, keep, content, error, chunk_ms, segment_chunks)
-    return map_rows(src, keep, [content, error], PREPARED_FIELDS, fn=_prepare_row(chunk_ms),
-                    spread_key=keep[0] if spread else None)
+        if skip is not None:
+            raise ValueError("give either segment_chunks or skip")
+        return prepare_segmented(src, keep, content, error, chunk_ms, segment_chunks, decoders)
+    return map_rows(src, keep, [content, error, *([skip] if skip else [])], PREPARED_FIELDS,
+                    fn=_prepare_row(chunk_ms, decoders), spread_key=keep[0] if spread else None)
+
+
+# ------------------------------------------------- preparation from storage
+
+#: Chunks of a stored recording that one task reads by default: ten minutes.
+FILE_SEGMENT_CHUNKS = 20
+
+_OUTLINE_FIELDS = _fields(("_first", _INT), ("_last", _INT), ("_error", _STR))
+
+
+def _outline_row(chunk_ms, per_segment, decoders):
+    w = wavlib.chunk_frames(chunk_ms)
+
+    def fn(path):
+        try:
+            with StoredBytes(path) as data:
+                decoder = D.choose_decoder(data, decoders)
+                recording = decoder.open(data)
+            n = -(-wavlib.resampled_length(recording.n_frames, recording.sample_rate) // w)
+        except FileNotFoundError:
+            yield (None, None, MISSING_FILE)
+            return
+        except Exception as e:  # Whatever a decoder raises fails its own recording only.
+            yield (None, None, D.error_text(e))
+            return
+        if n == 0:
+            yield (None, None, None)
+        step = per_segment if decoder.splittable else max(n, 1)
+        for first in range(0, n, step):
+            yield (first, min(first + step, n), None)
+    return fn
+
+
+def _stored_chunks_row(chunk_ms, decoders):
+    none = (None,) * (len(PREPARED_FIELDS) - 1)
+
+    def fn(path, first, last, error):
+        if first is None:
+            yield none + (error,)
+            return
+        try:
+            with StoredBytes(path) as data:
+                yield from _chunk_rows(data, D.choose_decoder(data, decoders).open(data), chunk_ms, (), first, last)
+        except Exception as e:  # As above.
+            yield none + (D.error_text(e),)
+    return fn
+
+
+def prepare_stored_files(files: DataFrame, keep: Sequence[str], path: str = "path",
+                         chunk_ms: int = wavlib.DEFAULT_CHUNK_MS, segment_chunks: int = FILE_SEGMENT_CHUNKS,
+                         decoders: Sequence[D.Decoder] = D.DEFAULT_DECODERS) -> DataFrame:
+    """``prepare_chunks`` for files that are named, not loaded: no media byte enters a table or a shuffle.
+
+    A first pass reads the headers and lists each recording's segments of
+    ``segment_chunks`` chunks. Only those names and numbers are dealt out; each
+    task then reads its own byte range from storage, one chunk at a time, so
+    many tasks share a long recording and its length costs none of them memory.
+    ``files`` needs the ``keep`` columns and ``path``, which every executor must
+    reach. A missing file gives an error row.
+    """
+    if segment_chunks < 1:
+        raise ValueError("segment_chunks must be at least 1")
+    cols = list(dict.fromkeys([*keep, path]))
+    outline = map_rows(files, cols, [path], _OUTLINE_FIELDS, fn=_outline_row(chunk_ms, segment_chunks, decoders))
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    dealt = outline.repartition(max(tasks, int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))), path, "_first")
+    return map_rows(dealt, keep, [path, "_first", "_last", "_error"], PREPARED_FIELDS, fn=_stored_chunks_row(chunk_ms, decoders))

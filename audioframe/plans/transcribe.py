@@ -16,14 +16,16 @@ is recognised once however many tables are written.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audioframe.functions import sources as S
+from audioframe.functions.decoders import DEFAULT_DECODERS, Decoder
 from audioframe.functions import wav as wavlib
 from audioframe.operators.arrow_map import spread
-from audioframe.operators.audio import prepare_chunks
+from audioframe.operators.audio import prepare_chunks, prepare_stored_files
 from audioframe.operators.recognition import transcribe_chunks
 from audioframe.operators.recognizers import Recognizer
 from audioframe.operators.transcripts import transcripts_from_chunks
@@ -45,6 +47,7 @@ class TranscribeOptions:
     ``segment_chunks`` cuts recordings into pieces of that many chunks and
     prepares the pieces in parallel, for inputs where a few long recordings
     hold much of the audio; None prepares each recording where it was read.
+    ``decoders`` read the media formats (:mod:`audioframe.functions.decoders`).
     """
 
     recognizer: Recognizer
@@ -52,6 +55,7 @@ class TranscribeOptions:
     concurrency: int | None = None
     on_error: str = "keep"
     segment_chunks: int | None = None
+    decoders: tuple[Decoder, ...] = DEFAULT_DECODERS
 
 
 def stable(df: DataFrame) -> DataFrame:
@@ -76,7 +80,12 @@ def transcribe_media(media: DataFrame, opts: TranscribeOptions, spread: bool = F
     """
     prepared = prepare_chunks(media, keep=TRANSCRIPT_KEYS, content="content", error="error",
                               chunk_ms=opts.chunk_ms, spread=spread,
-                              segment_chunks=opts.segment_chunks)
+                              segment_chunks=opts.segment_chunks, decoders=opts.decoders)
+    return transcripts_of(prepared, opts)
+
+
+def transcripts_of(prepared: DataFrame, opts: TranscribeOptions) -> DataFrame:
+    """One transcript per recording from its prepared chunks."""
     texts = transcribe_chunks(prepared, opts.recognizer, keep=TRANSCRIPT_KEYS,
                               concurrency=opts.concurrency)
     return transcripts_from_chunks(texts, TRANSCRIPT_KEYS, on_error=opts.on_error)
@@ -118,12 +127,14 @@ def sources_media(sources: DataFrame, files: DataFrame, fetcher: M.Fetcher,
         F.lit(S.LOCAL_PROVENANCE).alias("absolute_path"),
         F.lit(None).cast("binary").alias("content"), F.lit(M.MISSING_FILE).alias("error"))
     links = sources.filter(F.col("source_type") == S.LINK_TYPE).select("source")
+    return file_media(found).unionByName(missing).unionByName(link_media(links, fetcher, archive_dir))
+
+
+def link_media(links: DataFrame, fetcher: M.Fetcher, archive_dir: str) -> DataFrame:
+    """Media of distinct links (``source``), fetched once each and archived in the same pass."""
     fetched = M.fetch_remote_audio(links, fetcher)
-    archived = M.archive_media(fetched.select("source", "content", "content_type", "error"),
-                               archive_dir)
-    remote = archived.select("source", F.lit(S.LINK_TYPE).alias("source_type"),
-                             "absolute_path", "content", "error")
-    return file_media(found).unionByName(missing).unionByName(remote)
+    archived = M.archive_media(fetched.select("source", "content", "content_type", "error"), archive_dir)
+    return archived.select("source", F.lit(S.LINK_TYPE).alias("source_type"), "absolute_path", "content", "error")
 
 
 def catalog_media(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
@@ -146,15 +157,10 @@ def catalog_media(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
     links = listed.filter(F.col("source_type") == S.LINK_TYPE).select("source") \
         .unionByName(typed_files.filter(F.col("source_type") == S.LINK_TYPE).select("source")) \
         .distinct()
-    fetched = M.fetch_remote_audio(links, fetcher)
-    archived = M.archive_media(fetched.select("source", "content", "content_type", "error"),
-                               archive_dir)
-    remote = archived.select("source", F.lit(S.LINK_TYPE).alias("source_type"),
-                             "absolute_path", "content", "error")
     local = files.filter(S.source_type("path") == S.FILE_TYPE)
     if spread_files:
         local = spread(local, "path")
-    return file_media(local).unionByName(missing).unionByName(remote)
+    return file_media(local).unionByName(missing).unionByName(link_media(links, fetcher, archive_dir))
 
 
 def transcribe_sources(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
@@ -168,17 +174,45 @@ def transcribe_sources(files: DataFrame, listed: DataFrame, fetcher: M.Fetcher,
     return transcribe_media(media, opts)
 
 
-def transcribe_folder(spark: SparkSession, folder: str, list_file: str | None, fetcher: M.Fetcher,
-                      opts: TranscribeOptions, archive_dir: str | None = None) -> DataFrame:
-    """Transcribe every file in a folder on disk and every source of a link-list file, once each.
+def transcribe_folder(spark: SparkSession, folders: str | Sequence[str], list_files: str | Sequence[str] | None,
+                      fetcher: M.Fetcher, opts: TranscribeOptions, archive_dir: str | None = None,
+                      root: str = "") -> DataFrame:
+    """Transcribe every file directly in folders on disk and every source of link-list files, once each.
 
-    Paths in the list are read where they lie in ``folder``; others are
-    reported as missing. The result is checkpointed, so it can be saved to
-    several tables without a second request.
+    Files are read from storage by the tasks that prepare them, each byte once,
+    and listed paths wherever they lie. With ``root``, sources are named without
+    it and listed paths are looked up below it. Media that cannot be had or
+    decoded gives an error row. The result is checkpointed, so it can be saved
+    to several tables without a second request.
+    """
+    names = M.folder_names(spark, folders).select(F.expr(f"substring(path, {len(root) + 1})").alias("source"))
+    paths, links = names, None
+    if list_files is not None:
+        lists = list_files if isinstance(list_files, str) else list(list_files)
+        listed = catalog.classify_sources(catalog.manifest_sources(catalog.read_manifest_files(spark, lists)))
+        paths = names.unionByName(listed.filter(F.col("source_type") == S.FILE_TYPE).select("source"))
+        links = listed.filter(F.col("source_type") == S.LINK_TYPE).select("source").distinct()
+    named = paths.distinct().select(
+        "source", F.lit(S.FILE_TYPE).alias("source_type"), F.lit(S.LOCAL_PROVENANCE).alias("absolute_path"),
+        F.concat(F.lit(root), "source").alias("path"))
+    size = {} if opts.segment_chunks is None else {"segment_chunks": opts.segment_chunks}
+    prepared = prepare_stored_files(named, TRANSCRIPT_KEYS, chunk_ms=opts.chunk_ms, decoders=opts.decoders, **size)
+    if links is not None:
+        media = link_media(links, fetcher, archive_dir or default_archive_dir(spark))
+        prepared = prepared.unionByName(prepare_chunks(media, TRANSCRIPT_KEYS, error="error", chunk_ms=opts.chunk_ms,
+                                                       decoders=opts.decoders))
+    return stable(transcripts_of(prepared, opts).select(*TRANSCRIPT_COLUMNS))
+
+
+def transcribe_long_files(files: DataFrame, opts: TranscribeOptions) -> DataFrame:
+    """The text of every chunk of stored recordings of any length, with its start.
+
+    ``files`` has ``source`` and ``path``. Several tasks share each recording
+    (:func:`audioframe.operators.audio.prepare_stored_files`). Columns: source,
+    chunk_index, start_ms, text, error; a recording that cannot be read has one
+    row with its error and no chunk.
     """
-    files = M.folder_files(spark, folder)
-    if list_file is None:
-        return stable(transcribe_files(files, opts).select(*TRANSCRIPT_COLUMNS))
-    listed = catalog.manifest_sources(catalog.read_manifest_files(spark, list_file)).select("source")
-    out = transcribe_sources(files, listed, fetcher, archive_dir or default_archive_dir(spark), opts)
-    return stable(out.select(*TRANSCRIPT_COLUMNS))
+    size = {} if opts.segment_chunks is None else {"segment_chunks": opts.segment_chunks}
+    prepared = prepare_stored_files(files, ["source"], chunk_ms=opts.chunk_ms, decoders=opts.decoders, **size)
+    texts = transcribe_chunks(prepared, opts.recognizer, keep=["source", "start_ms"], concurrency=opts.concurrency)
+    return texts.where("chunk_index IS NOT NULL OR error IS NOT NULL").select("source", "chunk_index", "start_ms", "text", "error")

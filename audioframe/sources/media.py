@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,27 +65,42 @@ def load_audio_files(sources: DataFrame, files: DataFrame, path: str = "path",
               .withColumn("error", F.when(F.col("content").isNull(), F.lit(MISSING_FILE)))
 
 
-def folder_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The regular files directly in a folder on disk or in a store: path and content.
+def folder_names(spark: SparkSession, folders: str | Sequence[str]) -> DataFrame:
+    """The paths of the regular files directly in folders on disk or in a store.
 
     Empty files and names starting with '_' or '.' are included, which Spark's
-    own file sources leave out. Only names pass through the driver; each file
-    is read by the task that prepares it.
+    own file sources leave out. No file is opened.
     """
     from pyarrow import fs
 
-    store, target = file_store(folder)
-    prefix = folder.rstrip("/")
-    names = [(f"{prefix}/{f.base_name}",) for f in store.get_file_info(fs.FileSelector(target))
-             if f.type == fs.FileType.File]
-    paths = spark.createDataFrame(sorted(names), "path string")
-    return map_rows(paths, ["path"], ["path"], [T.StructField("content", T.BinaryType(), True)], fn=_read_row)
+    names = set()
+    for folder in [folders] if isinstance(folders, str) else folders:
+        store, target = file_store(folder)
+        names |= {(f"{folder.rstrip('/')}/{f.base_name}",) for f in store.get_file_info(fs.FileSelector(target))
+                  if f.type == fs.FileType.File}
+    return spark.createDataFrame(sorted(names), "path string")
 
 
-def _read_row(path):
-    store, target = file_store(path)
-    with store.open_input_stream(target) as data:
-        yield (data.read(),)
+class StoredBytes:
+    """A file's bytes by position: a slice is read from storage when it is taken."""
+
+    def __init__(self, path: str):
+        store, target = file_store(path)
+        self.file = store.open_input_file(target)
+        self.size = self.file.size()
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, at: slice) -> bytes:
+        start, stop, _ = at.indices(self.size)
+        return self.file.read_at(max(stop - start, 0), start)
+
+    def __enter__(self) -> "StoredBytes":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.file.close()
 
 
 class Fetcher:
