@@ -369,7 +369,7 @@ def _segment_row(chunk_ms, per_segment, decoders):
         try:
             decoder = D.choose_decoder(content, decoders)
             if not isinstance(decoder, D.WavDecoder):
-                yield whole + (content, None)
+                yield whole + (bytes(content), None)
                 return
             info = decoder.open(content)
         except wavlib.WavError as e:

@@ -8,8 +8,12 @@ Replies come back as status and body; the JSON is parsed by JVM expressions
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from typing import Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +21,7 @@ from pyspark.sql import types as T
 from audioframe.functions import replies
 from audioframe.operators.arrow_map import map_rows
 from audioframe.operators.recognizers import Recognizer
+from audioframe.sources.media import write_complete
 
 # Default cap on simultaneous recogniser calls when a run asks for balancing.
 DEFAULT_CONCURRENCY = 3
@@ -57,13 +62,63 @@ class _SessionFn:
         self.session.close()
 
 
-def send_chunks(chunks: DataFrame, recognizer: Recognizer, keep: Sequence[str]) -> DataFrame:
+# Replies that a task holds before it writes them to a reply store.
+STORE_EVERY = 50
+
+_STORED_REPLY = pa.schema([
+    ("reply_id", pa.int64()), ("source", pa.string()), ("chunk_index", pa.int32()), ("attempt", pa.int32()),
+    ("sent_at", pa.timestamp("us", "UTC")), ("received_at", pa.timestamp("us", "UTC")), ("http_status", pa.int32()),
+    ("body", pa.string())])
+
+
+class _StoringSessionFn(_SessionFn):
+    """A session whose replies are also written to a folder, in the request log's columns.
+
+    They are written every ``STORE_EVERY`` replies and when the task ends or
+    fails, so a run that stops midway has kept what it was told.
+    """
+
+    def __init__(self, recognizer: Recognizer, store: str):
+        super().__init__(recognizer)
+        self.store = store
+        self.replies: list[dict] = []
+
+    def __call__(self, wav, chunk_index, source, attempt):
+        sent_at = datetime.datetime.now(datetime.timezone.utc)
+        for sent, status, body, attempts in super().__call__(wav, chunk_index):
+            if sent:
+                received_at = None if status is None else datetime.datetime.now(datetime.timezone.utc)
+                self.replies.append({
+                    "reply_id": uuid.uuid4().int >> 65, "source": source, "chunk_index": chunk_index, "attempt": attempt,
+                    "sent_at": sent_at, "received_at": received_at, "http_status": status, "body": body})
+                if len(self.replies) >= STORE_EVERY:
+                    self.flush()
+            yield sent, status, body, attempts
+
+    def flush(self):
+        if self.replies:
+            data = pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist(self.replies, _STORED_REPLY), data)
+            write_complete(f"{self.store.rstrip('/')}/replies-{uuid.uuid4().hex}.parquet", data.getvalue())
+            self.replies = []
+
+    def close(self):
+        self.flush()
+        super().close()
+
+
+def send_chunks(chunks: DataFrame, recognizer: Recognizer, keep: Sequence[str], store: str | None = None) -> DataFrame:
     """One recogniser request per chunk row; placeholder rows pass without a request.
 
     Adds ``http_status``, ``body`` and ``attempts`` of each request, and
     ``_sent`` telling requested rows from placeholders. ``keep`` must include
-    ``chunk_index``; ``wav`` is consumed.
+    ``chunk_index``; ``wav`` is consumed. With ``store``, a folder that every
+    executor reaches, each reply is also kept there under the row's ``source``
+    and ``attempt``, in the columns of the request log.
     """
+    if store is not None:
+        return map_rows(chunks, keep, ["wav", "chunk_index", "source", "attempt"], _REPLY_FIELDS,
+                        make_fn=lambda: _StoringSessionFn(recognizer, store))
     return map_rows(chunks, keep, ["wav", "chunk_index"], _REPLY_FIELDS,
                     make_fn=lambda: _SessionFn(recognizer))
 

@@ -27,6 +27,7 @@ from audioframe.operators.recognition import DEFAULT_CONCURRENCY
 from audioframe.operators.recognition import balance_recognition as _balance
 from audioframe.operators.recognition import transcribe_chunks as _transcribe_chunks
 from audioframe.operators.recognizers import Recognizer
+from audioframe.plans import resume as RS
 from audioframe.plans import saved as SV
 from audioframe.plans import transcribe as T
 from audioframe.sinks import csv as CSV
@@ -513,6 +514,22 @@ def transcribe_new_files(spark: SparkSession, tables_dir: str, target: str | Non
                                    _opts(recognizer), target, spread_files=True)
 
 
+def finish_stopped_run(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer, store: str | None = None,
+                       target: str | None = None, concurrency: int | None = None) -> DataFrame:
+    """Finish the intake folders' recognition run and append its complete transcripts to the file table.
+
+    ``store`` keeps this run's replies; pass it again after another stop.
+    ``target`` is the file result table as a Parquet folder. Both start new
+    when None.
+    """
+    files = _files(spark, tables_dir, "path", "modification_time", "content")
+    done = T.stable(RS.finish_run(spark, files, _t(spark, tables_dir, TB.INTAKE_REPLIES),
+                                  store or TB.new_output_dir(spark, "reply-store"), _opts(recognizer, concurrency=concurrency)))
+    done.where("transcription IS NOT NULL").select("audio_path", "transcription").write.mode("append").parquet(
+        target or TB.new_output_dir(spark, "file-transcripts"))
+    return done
+
+
 # ------------------------------------------------------------ result tables
 
 def dedupe_saved_transcripts(spark: SparkSession, tables_dir: str,

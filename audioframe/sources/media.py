@@ -242,11 +242,13 @@ def file_store(path: str):
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
-def _write_complete(path: str, data) -> None:
-    """Write ``data`` to ``path`` completely or not at all, replacing what an earlier fetch left."""
+def write_complete(path: str, data) -> None:
+    """Write ``data`` to ``path`` completely or not at all, replacing what an earlier write left."""
     store, target = file_store(path)
-    store.create_dir(target.rpartition("/")[0], recursive=True)
-    part = f"{target}.part-{uuid.uuid4().hex}"
+    folder, _, name = target.rpartition("/")
+    store.create_dir(folder, recursive=True)
+    # Readers of the folder skip names that start with a dot.
+    part = f"{folder}/.{name}.part-{uuid.uuid4().hex}"
     with store.open_output_stream(part) as out:
         out.write(data)
     store.move(part, target)
@@ -254,7 +256,7 @@ def _write_complete(path: str, data) -> None:
 
 def _archive_row(path, content):
     if content is not None and path is not None:
-        _write_complete(path, content)
+        write_complete(path, content)
     yield (path if content is not None else None,)
 
 

@@ -68,16 +68,6 @@ def _stream(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(path)
 
 
-def _written(spark: SparkSession, output: str) -> DataFrame | None:
-    """Rows already in a sink, or None before its first batch."""
-    try:
-        return spark.read.parquet(output)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
-
-
 def _append(df: DataFrame, output: str, batch_id: int) -> None:
     df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("append") \
         .partitionBy(BATCH_COLUMN).parquet(output)
@@ -99,7 +89,7 @@ def transcribe_intake(spark: SparkSession, files: DataFrame, paths: StreamPaths,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch.select("path", "content"), "path")
-        done = _written(spark, paths.output)
+        done = TB.read_written(spark, paths.output)
         if done is not None:
             batch = batch.join(done.select(F.col("source").alias("path")), "path", "left_anti")
         rows = T.transcribe_files(batch, T.TranscribeOptions(recognizer))
@@ -129,7 +119,7 @@ def transcribe_manifest_lines(spark: SparkSession, lines: DataFrame, files: Data
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         sources = C.classify_sources(C.manifest_sources(batch.select("raw"))
                                      .select("source").distinct())
-        done = _written(spark, paths.output)
+        done = TB.read_written(spark, paths.output)
         if done is not None:
             sources = sources.join(done.select("source"), "source", "left_anti")
         media = T.sources_media(sources, files, fetcher, archive_dir, spread_files=True)
@@ -198,7 +188,7 @@ def assemble_replies(spark: SparkSession, replies: DataFrame, paths: StreamPaths
         batch_dir = f"{chunks_out}/{BATCH_COLUMN}={batch_id}"
         updated.repartition(BUCKET_COLUMN).write.mode("overwrite") \
             .partitionBy(BUCKET_COLUMN).parquet(batch_dir)
-        written = _written(spark, batch_dir)
+        written = TB.read_written(spark, batch_dir)
         if written is None:
             return
         buckets = [r[0] for r in written.select(BUCKET_COLUMN).distinct().collect()]
