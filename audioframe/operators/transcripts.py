@@ -79,7 +79,8 @@ def assemble_transcripts(chunk_texts: DataFrame, keys: Sequence[str] = ("source"
 def transcripts_from_chunks(chunk_texts: DataFrame,
                             keys: Sequence[str] = ("source", "source_type", "absolute_path"),
                             on_error: str = "keep",
-                            bucket_chunks: int = DEFAULT_BUCKET_CHUNKS) -> DataFrame:
+                            bucket_chunks: int = DEFAULT_BUCKET_CHUNKS,
+                            sep: str = SEPARATOR) -> DataFrame:
     """Transcripts with the error policy of a transcription run.
 
     Input rows are chunk texts plus placeholder rows (null ``chunk_index``)
@@ -93,7 +94,7 @@ def transcripts_from_chunks(chunk_texts: DataFrame,
         raise ValueError("on_error must be 'keep' or 'fail'")
     placeholder = F.col("chunk_index").isNull()
     out = assemble_texts(
-        chunk_texts, keys, bucket_chunks=bucket_chunks,
+        chunk_texts, keys, bucket_chunks=bucket_chunks, sep=sep,
         level1={"_n": F.count("chunk_index"),
                 "_f": F.count(F.when(~placeholder & F.col("error").isNotNull(), F.lit(1))),
                 "_fk": F.max(F.when(~placeholder, F.col("error"))),

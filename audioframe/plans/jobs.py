@@ -22,6 +22,7 @@ from audioframe.functions import sources as S
 from audioframe.functions import wav as wavlib
 from audioframe.operators import audio as A
 from audioframe.operators import reply_log as RL
+from audioframe.operators import spoken_words as SW
 from audioframe.operators import transcripts as TR
 from audioframe.operators.recognition import DEFAULT_CONCURRENCY
 from audioframe.operators.recognition import balance_recognition as _balance
@@ -31,6 +32,7 @@ from audioframe.plans import resume as RS
 from audioframe.plans import saved as SV
 from audioframe.plans import transcribe as T
 from audioframe.sinks import csv as CSV
+from audioframe.sinks import jdbc as JD
 from audioframe.sources import catalog as C
 from audioframe.sources import media as M
 
@@ -121,11 +123,20 @@ def dedupe_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.dedupe_sources(_all_listed(spark, tables_dir))
 
 
-def validate_manifest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every link-list line with its trimmed value and status (blank, glued, link, path)."""
+def validate_manifest_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Every link-list line with its trimmed value and status (blank, glued, link, path).
+
+    Glued lines are written to the ``quarantine`` table and usable ones, links
+    and paths, to ``output``; blank lines go to neither.
+    """
     lines = _lines(spark, tables_dir).select("line_id", "manifest", "line_no", "raw")
-    return C.validate_manifest_lines(lines).select("line_id", "manifest", "line_no", "value",
-                                                   "status")
+    checked = C.validate_manifest_lines(lines).select("line_id", "manifest", "line_no", "value", "status")
+    glued = F.col("status") == C.LINE_GLUED
+    checked.filter(glued).write.mode("errorifexists").parquet(quarantine or TB.new_output_dir(spark, "quarantined-lines"))
+    checked.filter(~glued & (F.col("status") != C.LINE_BLANK)).write.mode("errorifexists").parquet(
+        output or TB.new_output_dir(spark, "usable-lines"))
+    return checked
 
 
 def classify_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,10 +309,20 @@ def transcribe_chunks(spark: SparkSession, tables_dir: str, *,
     return out.select("source", "chunk_index", "text", "error")
 
 
-def quarantine_bad_media(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Intake files that cannot be decoded, with the reason."""
+def quarantine_bad_media(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Intake files that cannot be decoded, with the reason, written to a table of their own.
+
+    :func:`good_media` gives the remaining files to the next job.
+    """
     probed = A.probe_audio(_files(spark, tables_dir, "path", "length", "content"), ["path", "length"])
-    return probed.filter(F.col("reason").isNotNull()).select("path", "length", "reason")
+    path = output or TB.new_output_dir(spark, "quarantined-media")
+    probed.filter(F.col("reason").isNotNull()).select("path", "length", "reason").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def good_media(spark: SparkSession, tables_dir: str, quarantined: DataFrame) -> DataFrame:
+    """The intake catalog without the quarantined paths, ready to be transcribed."""
+    return _files(spark, tables_dir).join(quarantined.select("path"), "path", "left_anti")
 
 
 def duplicate_media(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,6 +386,13 @@ def pending_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RL.pending_chunks(_replies(spark, tables_dir))
 
 
+def index_spoken_words(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Where every word of the logged speech is spoken, written as a table in word order."""
+    path = output or TB.new_output_dir(spark, "word-index")
+    SW.write_index(SW.index_words(RL.final_chunk_replies(_replies(spark, tables_dir)).select("source", "chunk_index", "text")), path)
+    return spark.read.parquet(path)
+
+
 def retry_outcomes(spark: SparkSession, tables_dir: str, max_attempts: int = 4) -> DataFrame:
     """How every logged chunk resolves through rounds of retries."""
     return RL.retry_outcomes(_replies(spark, tables_dir), max_attempts)
@@ -514,6 +542,33 @@ def transcribe_new_files(spark: SparkSession, tables_dir: str, target: str | Non
                                    _opts(recognizer), target, spread_files=True)
 
 
+def transcribe_and_save(spark: SparkSession, tables_dir: str, file_target: JD.JdbcTarget, remote_target: JD.JdbcTarget, *,
+                        recognizer: Recognizer, folder: str | None = None, manifest: str | None = None,
+                        mode: str = "append", run_id: str | None = None) -> DataFrame:
+    """Transcribe a folder and a link list (everything when None) and save both database result tables.
+
+    With ``run_id``, rows are appended once for that id however often the job
+    is repeated, and ``mode`` must be 'append'. Returns the transcripts.
+    """
+    if run_id is not None and mode != "append":
+        raise ValueError("a run with an id can only append")
+    transcripts = transcribe_sources(spark, tables_dir, recognizer=recognizer, folder=folder, manifest=manifest)
+    if run_id is None:
+        JD.save_transcripts(transcripts, file_target, remote_target, mode)
+    else:
+        JD.save_run_once(transcripts, run_id, file_target, remote_target)
+    return transcripts
+
+
+def export_subtitles(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer,
+                     output: str | None = None, archive_dir: str | None = None) -> DataFrame:
+    """Write the text of every catalog file and listed link as a subtitle file, timed by its chunks."""
+    media = T.catalog_media(_files(spark, tables_dir, "path", "content"), _manifest_sources(spark, tables_dir),
+                            _fetcher(spark, tables_dir), archive_dir or TB.archive_dir(spark), spread_files=True)
+    out = T.subtitle_media(media, _opts(recognizer), output or TB.new_output_dir(spark, "subtitles"))
+    return out.select("source", "n_captions", "captions")
+
+
 def finish_stopped_run(spark: SparkSession, tables_dir: str, *, recognizer: Recognizer, store: str | None = None,
                        target: str | None = None, concurrency: int | None = None) -> DataFrame:
     """Finish the intake folders' recognition run and append its complete transcripts to the file table.

@@ -29,6 +29,7 @@ from audioframe.operators.audio import prepare_chunks, prepare_stored_files
 from audioframe.operators.recognition import transcribe_chunks
 from audioframe.operators.recognizers import Recognizer
 from audioframe.operators.transcripts import transcripts_from_chunks
+from audioframe.sinks.subtitles import captions, write_subtitles
 from audioframe.sources import catalog, media as M
 from audioframe.tables import archive_dir as default_archive_dir
 from audioframe.tables import shared_dir
@@ -91,6 +92,19 @@ def transcripts_of(prepared: DataFrame, opts: TranscribeOptions) -> DataFrame:
     return transcripts_from_chunks(texts, TRANSCRIPT_KEYS, on_error=opts.on_error)
 
 
+def subtitle_media(media: DataFrame, opts: TranscribeOptions, folder: str) -> DataFrame:
+    """Transcribe media and write one subtitle file per recording without error.
+
+    Columns: source, n_captions, captions and the file's path. The result is
+    checkpointed, so each chunk is requested once.
+    """
+    prepared = prepare_chunks(media, TRANSCRIPT_KEYS, error="error", chunk_ms=opts.chunk_ms,
+                              segment_chunks=opts.segment_chunks, decoders=opts.decoders)
+    texts = transcribe_chunks(prepared, opts.recognizer, keep=["source", "start_ms", "end_ms"], concurrency=opts.concurrency)
+    done = captions(texts, ["source"]).filter(F.col("error").isNull())
+    return stable(write_subtitles(done.select("source", "n_captions", "captions"), folder))
+
+
 def file_media(files: DataFrame) -> DataFrame:
     """Every row of a file catalog as media of a local-file source."""
     return files.select(F.col("path").alias("source"), F.lit(S.FILE_TYPE).alias("source_type"),
