@@ -2,42 +2,35 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from audioframe.llm import text as X
 from audioframe.llm.byte_cnn import WIDTHS, WINDOW, ByteCnn, cut_windows, frequent_symbols, softmax
-from audioframe.llm.training import labelled_sample
+from audioframe.llm.training import joined, labelled_sample, sampled_windows
 
 #: Labelled documents that the network is fitted on, and windows taken from each.
 SAMPLE_DOCS, SAMPLE_WINDOWS = 4000, 3
 EPOCHS = 4
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _STEP = WINDOW - max(WIDTHS) + 1
 
 
 def fit_languages(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> tuple[ByteCnn, list[str]]:
     """A network and its languages, from a bounded sample of ``labels`` (doc_id, label).
 
-    Without any labelled text the list of languages is empty.
+    Without any labelled text the list of languages is empty. A repeated
+    doc_id gives a row for each of its texts and labels. Windows are cut where
+    the texts lie; only they are collected.
     """
-    rows = [(t, lang) for t, lang in labelled_sample(docs, labels, sample_docs).orderBy("doc_id")
-            .select("text", "label").toPandas().itertuples(index=False) if t]
-    languages = sorted({lang for _, lang in rows})
-    raw, offsets = X.text_buffer(pa.array([t for t, _ in rows], pa.large_string()))
+    rows = sampled_windows(labelled_sample(docs, labels, sample_docs), _STEP, SAMPLE_WINDOWS)
+    languages = sorted(set(rows["label"]))
+    raw, starts, lengths = joined(rows["window"])
     model = ByteCnn(frequent_symbols(raw), max(1, len(languages)))
     if len(languages) > 1:
-        starts, lengths, first = cut_windows(raw, offsets, _STEP)
-        spread = (first[:-1, None] + (np.diff(first)[:, None] * (np.arange(SAMPLE_WINDOWS) + 0.5) / SAMPLE_WINDOWS)
-                  .astype(np.int64))
-        owner, chosen = np.unique(np.stack([np.repeat(np.arange(len(rows)), SAMPLE_WINDOWS), spread.ravel()]), axis=1)
-        label = np.array([languages.index(lang) for _, lang in rows])
-        model.fit(model.read(raw, starts[chosen], lengths[chosen]), label[owner], EPOCHS)
+        model.fit(model.read(raw, starts, lengths), np.searchsorted(languages, rows["label"]), EPOCHS)
     return model, languages
 
 
@@ -56,7 +49,7 @@ def identify_languages(docs: DataFrame, model: ByteCnn, languages: list[str]) ->
         if len(full) and languages:
             total = np.add.reduceat(model.logits(model.read(raw, starts, lengths)), first[full], axis=0)
             for i, p in zip(full, softmax(total / np.diff(first)[full, None])):
-                if _LETTER.search(raw[offsets[i]:offsets[i + 1]].tobytes().decode()):
+                if any(map(str.isalpha, raw[offsets[i]:offsets[i + 1]].tobytes().decode())):
                     names[i], scores[i] = languages[p.argmax()], min(1.0, float(p.max()))
         return [pa.array(names, pa.string()), pa.array(scores)]
 

@@ -5,18 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from audioframe.llm import text as X
 from audioframe.llm.byte_cnn import WINDOW, ByteCnn, cut_windows, frequent_symbols
-from audioframe.llm.training import labelled_sample
+from audioframe.llm.training import joined, labelled_sample, sampled_windows
 
 #: Labelled documents that the classifier is fitted on, and chunks of each that train the network.
 SAMPLE_DOCS, SAMPLE_CHUNKS = 4000, 8
 EPOCHS = 3
 #: Chunks start this many bytes apart, so neighbours share a quarter.
 STEP = WINDOW * 3 // 4
-# Text bytes whose chunks are scored together while fitting.
-_AT_ONCE = 1 << 20
 
 
 class QualityModel:
@@ -52,35 +51,42 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DO
     """A classifier fitted on a bounded sample of ``labels`` (doc_id, label 0 or 1).
 
     With one label value or none in the sample, it gives every text that
-    value's smoothed share.
+    value's smoothed share. A repeated doc_id gives a row for each of its texts
+    and labels. Only a few chunks of each text are collected to train the
+    network; the scores of all its chunks are summed up where the text lies.
     """
-    rows = labelled_sample(docs, labels, sample_docs).orderBy("doc_id").select("text", "label").toPandas()
-    good = rows["label"].to_numpy(np.int64)
-    raw, offsets = X.text_buffer(pa.array(rows["text"].tolist(), pa.large_string()))
+    sample = labelled_sample(docs, labels, sample_docs)
+    counts = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    rows = sampled_windows(sample, STEP, SAMPLE_CHUNKS)
+    raw, starts, lengths = joined(rows["window"])
     model = QualityModel(ByteCnn(frequent_symbols(raw), 2))
-    if 0 < good.sum() < len(good):
-        starts, lengths, first = cut_windows(raw, offsets, STEP)
-        count = np.diff(first)
-        taken = np.minimum(count, SAMPLE_CHUNKS)
-        own = np.concatenate([[0], np.cumsum(taken)])
-        owner = np.repeat(np.arange(len(good)), taken)
-        nth = np.arange(own[-1]) - own[:-1][owner]
-        chosen = first[:-1][owner] + nth * count[owner] // taken[owner]
-        chunks = model.network.read(raw, starts[chosen], lengths[chosen])
+    bad, good = counts.get(0, 0), counts.get(1, 0)
+    if bad and good and len(rows):
+        chunks, label = model.network.read(raw, starts, lengths), rows["label"].to_numpy(np.int64)
         # The rarer label is repeated until both weigh the same in the chunk network.
-        weight = len(good) / (2 * np.bincount(good, minlength=2)[good[owner]])
-        again = np.repeat(np.arange(len(owner)), np.maximum(1, np.round(weight)).astype(np.int64))
-        model.network.fit(chunks[again], good[owner][again], EPOCHS)
+        weight = (bad + good) / (2 * np.array([bad, good])[label])
+        again = np.repeat(np.arange(len(label)), np.maximum(1, np.round(weight)).astype(np.int64))
+        model.network.fit(chunks[again], label[again], EPOCHS)
         # Least and greatest scores grow with the number of chunks, so the weights see all of them.
-        scores = [model.chunk_scores(model.network.read(raw[a:a + _AT_ONCE + WINDOW], starts[i:j] - a, lengths[i:j]))
-                  for a in range(0, max(1, len(raw)), _AT_ONCE) for i, j in [np.searchsorted(starts, [a, a + _AT_ONCE])]]
-        model.weights = _logistic(_summary(np.concatenate(scores), first), good)
+        whole = summaries(sample, model).orderBy("doc_id", "label", "summary").toPandas()
+        model.weights = _logistic(np.stack(whole["summary"]), whole["label"].to_numpy(np.int64))
     else:
-        share = (good.sum() + 1) / (len(good) + 2)
+        share = (good + 1) / (bad + good + 2)
         model.weights[0] = np.log(share / (1 - share))
     return model
 
 
+def summaries(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """doc_id, label, the number of chunks and the summary of all chunk scores of every text."""
+
+    def summarise(raw, offsets):
+        starts, lengths, first = cut_windows(raw, offsets, STEP)
+        summary = _summary(model.chunk_scores(model.network.read(raw, starts, lengths)), first)
+        return [pa.array(np.diff(first)), pa.array(list(summary), pa.list_(pa.float64()))]
+
+    return X.map_texts(docs, summarise, "n_chunks long, summary array<double>", ["doc_id", "label"])
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Ridge logistic regression by Newton steps."""
     w = np.zeros(x.shape[1])

@@ -64,11 +64,10 @@ def features(raw: np.ndarray, offsets: np.ndarray, lexicon: np.ndarray) -> np.nd
     disguised_hits = _per_text(_in(insults, disguised) | _in(lexicon, disguised), d_first)
 
     hit = known | learned
-    person_at = np.flatnonzero(_in(persons, word))
-    near = np.zeros(len(word) + 2 * _NEAR + 1, np.int64)
-    np.add.at(near, person_at, 1)
-    np.add.at(near, person_at + 2 * _NEAR + 1, -1)
-    close = hit & (np.cumsum(near)[_NEAR:_NEAR + len(word)] > 0)
+    # Second-person words within a few words of each word, in its own text only.
+    before, at = np.concatenate([[0], np.cumsum(_in(persons, word))]), np.arange(len(word))
+    opens, closes = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
+    close = hit & (before[np.minimum(at + _NEAR + 1, closes)] > before[np.maximum(at - _NEAR, opens)])
 
     n_words, n_bytes = np.maximum(1, np.diff(first)), np.maximum(1, np.diff(offsets))
     hits = _per_text(hit, first)
@@ -131,7 +130,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     """A model fitted on a bounded sample of ``labels`` (doc_id, label 1 for toxic).
 
     With one label value or none in the sample, every text gets that value's
-    smoothed share.
+    smoothed share. A repeated doc_id gives a row for each of its texts and labels.
     """
     sample = labelled_sample(docs, labels, sample_docs)
     lexicon = learn_lexicon(sample)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from audioframe.llm import quality_classifier
+from audioframe.llm import text as X
 from audioframe.llm.boosted_trees import isotonic
+from audioframe.llm.byte_cnn import SYMBOLS, WINDOW, ByteCnn
 from audioframe.llm.language_id import fit_languages, identify_languages
 from audioframe.llm.mixing import mix_sources, temperature_mix
 from audioframe.llm.quality_classifier import fit_quality, score_quality
 from audioframe.llm.sharding import kd_shards
-from audioframe.llm.toxicity import fit_toxicity, score_toxicity
+from audioframe.llm.toxicity import INSULTS, SECOND_PERSON, features, fit_toxicity, score_toxicity
 from corpus_pipeline import deal_to_shards, mix_to_weights
 from corpus_rows import documents, odd_texts, prose
 
@@ -27,7 +31,7 @@ def _labelled(spark, docs, label):
 
 def test_languages_of_unseen_texts(spark):
     texts = [prose(i, 40, STEMS["aa" if i % 2 else "bb"]) for i in range(200)]
-    docs = documents(spark, texts + ["", None, "12 34 !"])
+    docs = documents(spark, texts + ["", None, "12 34 ! ² ① ½"])
     labels = _labelled(spark, docs.where("doc_id < 200"), F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("bb"))
     model, languages = fit_languages(docs, labels)
     rows = {r.doc_id: r for r in identify_languages(docs, model, languages).collect()}
@@ -51,16 +55,51 @@ def test_quality_of_unseen_texts(spark):
 def test_quality_weights_are_fitted_on_every_chunk(spark, monkeypatch):
     # Texts made up for the test: every third has odd signs, and long ones have far more than 8 chunks.
     texts = [prose(i, 900 if i % 2 else 40).replace(" ", " " if i % 3 else "## ") for i in range(40)]
-    docs, seen, fit = documents(spark, texts), [], quality_classifier._summary
-
-    def summary(scores, first):
-        seen.append(np.diff(first).tolist())
-        return fit(scores, first)
-
-    monkeypatch.setattr(quality_classifier, "_summary", summary)
-    fit_quality(docs, docs.select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("label")))
+    docs, seen, fit, sum_up = documents(spark, texts), [], quality_classifier._logistic, quality_classifier.summaries
+    labels = docs.select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("label"))
+    monkeypatch.setattr(quality_classifier, "_logistic", lambda x, y: seen.append(x) or fit(x, y))
+    monkeypatch.setattr(quality_classifier, "summaries", lambda *args: seen.append(sum_up(*args)) or seen[0])
+    model = fit_quality(docs, labels)
+    rows, x = seen[0].orderBy("doc_id").collect(), seen[1]
     sizes = [len(t.encode()) for t in texts]
-    assert seen == [[1 + max(0, -(-(n - 256) // 192)) for n in sizes]] and max(seen[0]) > 8
+    assert [r.n_chunks for r in rows] == [1 + max(0, -(-(n - 256) // 192)) for n in sizes] and max(r.n_chunks for r in rows) > 8
+    assert x.tolist() == [r.summary for r in rows]
+    raw = np.frombuffer(texts[1].encode(), np.uint8)
+    chunks = [model.network.read(raw[a:a + 256], np.array([0]), np.array([len(raw[a:a + 256])])) for a in range(0, len(raw) - 64, 192)]
+    scores = [model.chunk_scores(c)[0] for c in chunks]
+    assert x[1] == pytest.approx([1, np.mean(scores), min(scores), max(scores)], abs=1e-5)
+
+
+def test_filter_responses_equal_a_plain_loop():
+    rng = np.random.default_rng(1)
+    model = ByteCnn(np.arange(256, dtype=np.uint8) % SYMBOLS, 3)
+    windows = rng.integers(0, SYMBOLS, (2, WINDOW)).astype(np.uint8)
+    for window, got in zip(windows, model.logits(windows)):
+        pooled = [max(sum(f[k, window[at + k], n] for k in range(len(f))) for at in range(WINDOW - len(f) + 1))
+                  for f in model.filters for n in range(f.shape[2])]
+        assert got == pytest.approx(np.tanh(pooled) @ model.dense + model.bias, abs=1e-4)
+
+
+def _toxic_features(text):
+    """The features of one text, word by word."""
+    found = [w.lower() for w in re.findall("[0-9A-Za-z\x80-\U0010FFFF]+", text)]
+    plain = text.lower().translate(str.maketrans("01345789@$!|", "oieastbgasii"))
+    hits, n, size = [w in INSULTS for w in found], max(1, len(found)), max(1, len(text.encode()))
+    close = sum(h and any(w in SECOND_PERSON for w in found[max(0, i - 3):i + 4]) for i, h in enumerate(hits))
+    disguised = sum(w in INSULTS for w in re.findall("[A-Za-z\x80-\U0010FFFF]+", plain))
+    signs = sum(33 <= ord(c) < 127 and not c.isalnum() for c in text)
+    return [np.log1p(len(found)), sum(hits), sum(hits) / n, sum(hits), 0, close, max(0, disguised - sum(hits)),
+            sum("A" <= c <= "Z" for c in text) / size, signs / size, text.count("!") / n]
+
+
+def test_toxic_features_equal_a_plain_loop_and_see_one_text_only():
+    # Insults are made up for the test; the second text follows one that ends in a second-person word.
+    texts = ["I like you", "idiot said the old man", "", "You are an IDIOT! 1d1ot", "scum a b c your", "scum a b your", "é", "liar"]
+    raw, offsets = X.text_buffer(pa.array(texts))
+    got = features(raw, offsets, np.zeros(0, np.uint64))
+    assert got == pytest.approx(np.array([_toxic_features(t) for t in texts]))
+    for i, text in enumerate(texts):
+        assert features(*X.text_buffer(pa.array([text])), np.zeros(0, np.uint64))[0] == pytest.approx(got[i])
 
 
 def test_toxicity_of_unseen_texts(spark):
