@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audioframe.llm import text as X
-from audioframe.llm.suffix_groups import suffix_array
+from audioframe.llm.suffix_groups import suffix_arrays
 
-#: Text bytes behind one bucket, and segment bytes whose suffixes are sorted at once.
+#: Text bytes behind one bucket, segment bytes of one anchor that are sorted as one text,
+#: and bytes of many anchors' texts that are sorted side by side.
 BUCKET_BYTES = 8 << 20
 SORT_BYTES = 1 << 18
+TOGETHER_BYTES = 1 << 19
 
 # The last bits of an anchor's hash tell its neighbours apart.
 _POSITION = np.uint64(63)
@@ -175,19 +177,25 @@ def _segment_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return X.map_batches(docs, run, "bucket int, claims binary, " + ", ".join(f"{c} binary" for c in _PACKED))
 
 
-def first_holders(contents: list[bytes], holders: np.ndarray, length: int) -> np.ndarray:
-    """For every string start of every content in turn, the least holder of an equal string."""
+def first_holders(contents: list[bytes], keys: list[int], holders: np.ndarray, length: int) -> np.ndarray:
+    """For every string start of every content in turn, the least holder of an equal string.
+
+    Equal strings have equal keys, so each key's contents (which lie together)
+    are sorted as a text of their own.
+    """
     sizes = np.array([len(c) for c in contents])
     text = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
     begin = np.cumsum(sizes + 1) - sizes - 1
-    symbols = text.astype(np.int64) + 1
-    symbols[begin + sizes] = 0
+    # Separators sort as the byte 255, which no UTF-8 text has.
+    symbols = text.astype(np.int64)
+    symbols[begin + sizes] = 255
     starts = sizes - length + 1
     owner = np.repeat(np.arange(len(contents)), starts)
     at = begin[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
     nth = np.full(len(text), -1)
     nth[at] = np.arange(len(at))
-    order = nth[suffix_array(symbols)]
+    own_text = np.flatnonzero([i == 0 or keys[i - 1] != key for i, key in enumerate(keys)])
+    order = nth[suffix_arrays(symbols, begin[own_text])]
     order = order[order >= 0]
     strings = np.lib.stride_tricks.sliding_window_view(text, length)[at[order]]
     new = np.flatnonzero(np.concatenate([[True], (strings[1:] != strings[:-1]).any(axis=1)]))
@@ -208,7 +216,7 @@ def _first_held(table: pa.Table, length: int) -> pa.Table:
     batch, size = [], 0
 
     def sort():
-        found = first_holders([named[c][1] for c in batch], holder[batch], length)
+        found = first_holders([named[c][1] for c in batch], [named[c][0] for c in batch], holder[batch], length)
         for c, part in zip(batch, np.split(found, np.cumsum([len(named[c][1]) - length + 1 for c in batch])[:-1])):
             least[c] = part
 
@@ -219,7 +227,7 @@ def _first_held(table: pa.Table, length: int) -> pa.Table:
             # A string of a crowded anchor that one document alone has.
             least[c] = np.full(len(named[c][1]) - length + 1, holder[c])
             continue
-        if size >= SORT_BYTES and named[batch[-1]][0] != key:
+        if size >= TOGETHER_BYTES and named[batch[-1]][0] != key:
             sort()
             batch, size = [], 0
         batch.append(c)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -16,7 +17,8 @@ from audioframe.llm.components import connected_components
 from audioframe.llm.decontamination import find_leaks
 from audioframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from audioframe.llm.repeated_passages import remove_repeats
-from audioframe.llm.suffix_groups import suffix_array
+from audioframe.llm import suffix_groups
+from audioframe.llm.suffix_groups import suffix_array, suffix_arrays
 from corpus_rows import documents, lower, odd_texts, prose, words
 
 
@@ -26,6 +28,16 @@ def test_suffix_array_sorts_all_suffixes(symbols):
     assert suffix_array(np.array(symbols)).tolist() == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
+@pytest.mark.parametrize("alone", [0, 2])
+@given(st.lists(st.lists(st.integers(0, 3), min_size=1, max_size=30), min_size=1, max_size=9))
+def test_texts_sorted_side_by_side_equal_texts_sorted_alone(alone, texts):
+    suffix_groups.SIDE_BY_SIDE, before = alone, suffix_groups.SIDE_BY_SIDE
+    starts = np.cumsum([0, *map(len, texts)])[:-1]
+    got = suffix_arrays(np.concatenate(texts), starts).tolist()
+    suffix_groups.SIDE_BY_SIDE = before
+    assert got == [a + i for a, t in zip(starts, texts) for i in sorted(range(len(t)), key=lambda i: t[i:])]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
