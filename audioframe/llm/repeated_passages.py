@@ -22,7 +22,7 @@ from audioframe.llm.suffix_groups import suffix_arrays
 #: and bytes of many anchors' texts that are sorted side by side.
 BUCKET_BYTES = 8 << 20
 SORT_BYTES = 1 << 18
-TOGETHER_BYTES = 1 << 19
+TOGETHER_BYTES = 1 << 20
 
 # The last bits of an anchor's hash tell its neighbours apart.
 _POSITION = np.uint64(63)
