@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from audioframe.llm.suffix_groups import suffix_arrays
 BUCKET_BYTES = 8 << 20
 SORT_BYTES = 1 << 18
 TOGETHER_BYTES = 1 << 20
+#: How much of a string its anchor is chosen from.
+ANCHOR_SHARE = 0.4
 
 # The last bits of an anchor's hash tell its neighbours apart.
 _POSITION = np.uint64(63)
@@ -32,10 +35,10 @@ _PACKED = ("docs", "keys", "starts", "sizes", "common", "bytes")
 def segments(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts that share an anchor: anchor keys, first starts and stops.
 
-    The anchor of a string is the least of the hashes of its parts of half its
-    length, so it depends on the string's bytes alone.
+    The anchor of a string is the least of the hashes of its parts of a
+    set length, so it depends on the string's bytes alone.
     """
-    part = length // 2
+    part = int(length * ANCHOR_SHARE)
     if len(raw) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     words = X.eight_bytes(raw)
@@ -96,8 +99,11 @@ def _named(bucket: np.ndarray, low: np.ndarray) -> np.ndarray:
     return (bucket.astype(np.int64) << 32) | low.astype(np.int64)
 
 
-def _shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
-    """Per document, its anchors that another document has too; apart, those with more than ``crowd`` segments."""
+def _shared_anchors(table: pa.Table, crowd: int, buckets: int) -> pa.Table:
+    """The documents' anchors that another one has too, packed per part of the documents.
+
+    Those with more than ``crowd`` segments are packed apart.
+    """
     docs, keys = _joined(table, "docs", np.int64), _joined(table, "keys", np.uint32)
     order = np.argsort(keys, kind="stable")
     docs, keys = docs[order], keys[order]
@@ -106,11 +112,28 @@ def _shared_anchors(table: pa.Table, crowd: int) -> pa.Table:
     several = np.minimum.reduceat(docs, new) < np.maximum.reduceat(docs, new) if len(new) else np.zeros(0, bool)
     shared, crowded = np.repeat(several, count), np.repeat(several & (count > crowd), count)
     names = _named(np.full(len(keys), table["bucket"][0].as_py()), keys)
-    usual = [(r[0], r[2], b"") for r in _by_bucket(docs[shared & ~crowded], [keys[shared & ~crowded]])]
-    large = [(r[0], b"", r[2]) for r in _by_bucket(docs[crowded], [names[crowded]])]
-    rows = [(doc, b"".join(x), b"".join(y)) for doc, x, y in usual + large]
-    return pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "shared": pa.array([r[1] for r in rows], pa.binary()),
-                     "crowded": pa.array([r[2] for r in rows], pa.binary())})
+    rows = []
+    for kind, values in ((shared & ~crowded, keys.astype(np.int64)), (crowded, names)):
+        for part, _, packed in _by_bucket(docs[kind] % buckets, [docs[kind], values[kind]]):
+            rows.append((part, kind is crowded, *packed))
+    return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.bool_(), pa.binary(), pa.binary()))],
+                    ["part", "crowded", "docs", "keys"])
+
+
+def _of_each(ids: np.ndarray, docs: np.ndarray, *values: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """The values that belong to each id."""
+    order = np.argsort(docs, kind="stable")
+    low, high = np.searchsorted(docs[order], ids, "left"), np.searchsorted(docs[order], ids, "right")
+    return [tuple(v[order[a:b]] for v in values) for a, b in zip(low, high)]
+
+
+def _squeezed(data: bytes) -> bytes:
+    """Text that travels between tasks, compressed, after its size."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _stretched(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
 
 
 def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,50 +154,67 @@ def _reduce(docs: np.ndarray, keys: np.ndarray, common: np.ndarray,
     return number, same, holder, others
 
 
-def _segment_rows(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Text segments around shared anchors, packed per slice of documents and bucket.
+def _segment_rows(docs: DataFrame, shared: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Text segments around shared anchors, packed per part of the documents and bucket.
 
-    Of equal segments only those of the slice's first document are sent. The
+    Of equal segments only those of the part's first document are sent. The
     strings of a crowded anchor are segments of their own, filed under their own
     hashes, so equal ones still meet but the anchor's group is dealt out. Each
     document's runs of string starts with shared anchors go along as claims.
     """
-
-    def run(batches):
+    schema = pa.schema([("bucket", pa.int32()), ("claims", pa.binary())] + [(c, pa.binary()) for c in _PACKED])
+
+    def cut(texts: pa.Table, anchors: pa.Table) -> pa.Table:
+        out: list[dict] = []
+        if not texts.num_rows or not anchors.num_rows:
+            return schema.empty_table()
+        raw, offsets = X.text_buffer(_whole(texts["text"]))
+        ids = texts["doc_id"].to_numpy()
+        usual, large = (_of_each(ids, _joined(t, "docs", np.int64), _joined(t, "keys", np.int64))
+                        for t in (anchors.filter(pc.invert(anchors["crowded"])), anchors.filter(anchors["crowded"])))
         with np.errstate(over="ignore"):
-            for batch in batches:
-                raw, offsets = X.text_buffer(batch.column(1))
-                ids, shared, crowded = batch.column(0).to_numpy(), batch.column(2), batch.column(3)
-                for a, b in X.slices(offsets, 8 * X.SLICE_BYTES):
-                    found, claims = [], []
-                    for i in range(a, b):
-                        text = raw[offsets[i]:offsets[i + 1]]
-                        keys, first, stop = segments(text, length)
-                        bucket, low = _split(keys, buckets)
-                        large = np.isin(_named(bucket, low), np.frombuffer(b"".join(crowded[i].as_py()), np.int64))
-                        known = np.isin(low, np.frombuffer(b"".join(shared[i].as_py()), np.uint32)) & ~large
-                        size = (stop - first)[known] + length - 1
-                        found.append((bucket[known], np.full(len(size), ids[i]), low[known], first[known], size, first[known] + offsets[i]))
-                        if large.any():
-                            alone = np.flatnonzero(np.repeat(large, stop - first))
-                            bucket, low = _split(X.mix(X.hash_words(text, alone, alone + length)), buckets)
-                            found.append((bucket, np.full(len(alone), ids[i]), low, alone, np.full(len(alone), length), alone + offsets[i]))
-                        begin, end = _runs(np.repeat(known | large, stop - first))
-                        claims.append(np.stack([np.full(len(begin), ids[i]), begin, end], axis=1))
-                    bucket, owner, low, first, size, place = (np.concatenate(c) for c in zip(*found))
-                    texts = [raw[p:p + n].tobytes() for p, n in zip(place, size)]
-                    _, same, holder, others = _reduce(owner, _named(bucket, low), np.zeros(len(owner), bool), texts)
-                    sent = np.flatnonzero(owner == holder[same])
-                    out = [{"bucket": int(ids[a]) % buckets, "claims": np.concatenate(claims).astype(np.int64).tobytes(),
-                            **dict.fromkeys(_PACKED, b"")}]
-                    for k, rows, packed in _by_bucket(bucket[sent], [c[sent] for c in (
-                            owner, low, first, size.astype(np.int32), others[same])]):
-                        text = b"".join([texts[r] for r in sent[rows]])
-                        out.append({"bucket": k, "claims": b"", **dict(zip(_PACKED, (*packed, text)))})
-                    yield pa.RecordBatch.from_pylist(out, pa.schema(
-                        [("bucket", pa.int32()), ("claims", pa.binary())] + [(c, pa.binary()) for c in _PACKED]))
-
-    return X.map_batches(docs, run, "bucket int, claims binary, " + ", ".join(f"{c} binary" for c in _PACKED))
+            for a, b in X.slices(offsets, 8 * X.SLICE_BYTES):
+                out += _cut_slice(raw, offsets, ids, usual, large, a, b, length, buckets)
+        return pa.Table.from_pylist(out, schema)
+
+    return (docs.groupBy("part").cogroup(shared.groupBy("part"))
+            .applyInArrow(cut, "bucket int, claims binary, " + ", ".join(f"{c} binary" for c in _PACKED)))
+
+
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    """A text column as one array of any size."""
+    return pa.chunked_array([c.cast(pa.large_string()) for c in column.chunks], pa.large_string()).combine_chunks()
+
+
+def _cut_slice(raw, offsets, ids, usual, large, a: int, b: int, length: int, buckets: int) -> list[dict]:
+    """The packed rows of documents ``a`` to ``b``."""
+    found, claims = [], []
+    for i in range(a, b):
+        if not len(usual[i][0]) and not len(large[i][0]):
+            continue
+        text = raw[offsets[i]:offsets[i + 1]]
+        keys, first, stop = segments(text, length)
+        bucket, low = _split(keys, buckets)
+        crowded = np.isin(_named(bucket, low), large[i][0])
+        known = np.isin(low, usual[i][0].astype(np.uint32)) & ~crowded
+        size = (stop - first)[known] + length - 1
+        found.append((bucket[known], np.full(len(size), ids[i]), low[known], first[known], size, first[known] + offsets[i]))
+        if crowded.any():
+            alone = np.flatnonzero(np.repeat(crowded, stop - first))
+            bucket, low = _split(X.mix(X.hash_words(text, alone, alone + length)), buckets)
+            found.append((bucket, np.full(len(alone), ids[i]), low, alone, np.full(len(alone), length), alone + offsets[i]))
+        begin, end = _runs(np.repeat(known | crowded, stop - first))
+        claims.append(np.stack([np.full(len(begin), ids[i]), begin, end], axis=1))
+    if not found:
+        return []
+    bucket, owner, low, first, size, place = (np.concatenate(c) for c in zip(*found))
+    texts = [raw[p:p + n].tobytes() for p, n in zip(place, size)]
+    _, same, holder, others = _reduce(owner, _named(bucket, low), np.zeros(len(owner), bool), texts)
+    sent = np.flatnonzero(owner == holder[same])
+    out = [{"bucket": int(ids[a]) % buckets, "claims": np.concatenate(claims).astype(np.int64).tobytes(), **dict.fromkeys(_PACKED, b"")}]
+    for k, rows, packed in _by_bucket(bucket[sent], [c[sent] for c in (owner, low, first, size.astype(np.int32), others[same])]):
+        out.append({"bucket": k, "claims": b"", **dict(zip(_PACKED, (*packed, _squeezed(b"".join([texts[r] for r in sent[rows]])))))})
+    return out
 
 
 def first_holders(contents: list[bytes], keys: list[int], holders: np.ndarray, length: int) -> np.ndarray:
@@ -208,7 +248,7 @@ def _first_held(table: pa.Table, length: int) -> pa.Table:
     """Runs of string starts within one bucket: the claimed ones, and those that no earlier document holds (``own``)."""
     docs, keys = _joined(table, "docs", np.int64), _joined(table, "keys", np.uint32)
     starts, sizes = _joined(table, "starts", np.int64), _joined(table, "sizes", np.int32).astype(np.int64)
-    data, ends = b"".join(table["bytes"].to_pylist()), np.cumsum(sizes)
+    data, ends = b"".join(map(_stretched, filter(None, table["bytes"].to_pylist()))), np.cumsum(sizes)
     number, same, holder, others = _reduce(docs, keys, _joined(table, "common", bool), [data[e - n:e] for e, n in zip(ends, sizes)])
     named = list(number)
     contents = sorted(range(len(named)), key=named.__getitem__)
@@ -276,36 +316,42 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     docs = docs.select("doc_id", "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + total // BUCKET_BYTES
-    named = docs.where("doc_id IS NOT NULL")
-    # A segment has less than 1.5 times the length, so the segments of an anchor fit one sort.
+    part = F.pmod("doc_id", F.lit(buckets)).alias("part")
+    # Texts meet their anchors, and later their runs, in parts of about a bucket's size; both use one shuffle.
+    named = docs.where("doc_id IS NOT NULL").select(part, "doc_id", "text")
+    # A segment has less than twice the length, so the segments of an anchor fit one sort.
     crowd = SORT_BYTES // (2 * length)
-    shared = (_anchors(named, length, buckets).groupBy("bucket")
-              .applyInArrow(lambda t: _shared_anchors(t, crowd), "doc_id long, shared binary, crowded binary")
-              .groupBy("doc_id").agg(F.collect_list("shared").alias("shared"), F.collect_list("crowded").alias("crowded")))
-    runs = (_segment_rows(named.join(shared, "doc_id").select("doc_id", "text", "shared", "crowded"), length, buckets)
+    shared = (_anchors(named.select("doc_id", "text"), length, buckets).groupBy("bucket")
+              .applyInArrow(lambda t: _shared_anchors(t, crowd, buckets), "part long, crowded boolean, docs binary, keys binary"))
+    runs = (_segment_rows(named, shared, length, buckets)
             .groupBy("bucket").applyInArrow(lambda t: _first_held(t, length), "doc_id long, begin long, end long, own boolean")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end", "own")).alias("runs")))
-
-    def cut(batches):
+            .select(part, "doc_id", "begin", "end", "own"))
+    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
+                        ("removed", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))), ("kept_text", pa.binary())])
+
+    def cut(ids: pa.Array, texts: pa.Array, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        raw, offsets = X.text_buffer(texts)
+        removed, kept = [], []
+        for i, own in enumerate(found):
+            text = raw[offsets[i]:offsets[i + 1]]
+            spans = _spans(len(text), *own, length) if len(own[0]) else []
+            bounds = [0, *[x for s in spans for x in (s["begin"], s["end"])], len(text)]
+            removed.append(spans)
+            kept.append(b"".join(text[x:y].tobytes() for x, y in zip(bounds[::2], bounds[1::2])))
+        return pa.RecordBatch.from_arrays([ids, pa.array(np.diff(offsets)), pa.array(removed, schema.field(2).type),
+                                           pa.array(kept, pa.binary())], schema=schema)
+
+    def cut_part(texts: pa.Table, held: pa.Table) -> pa.Table:
+        if not texts.num_rows:
+            return schema.empty_table()
+        found = _of_each(texts["doc_id"].to_numpy(), *[held[c].to_numpy() for c in ("doc_id", "begin", "end", "own")])
+        return pa.Table.from_batches([cut(texts["doc_id"].combine_chunks(), _whole(texts["text"]), found)])
+
+    def keep_whole(batches):
+        none = (np.zeros(0, np.int64),) * 3
         for batch in batches:
-            raw, offsets = X.text_buffer(batch.column("text"))
-            runs = batch.column("runs")
-            for a, b in X.slices(offsets, 8 * X.SLICE_BYTES):
-                removed, kept = [], []
-                for i in range(a, b):
-                    text, spans = raw[offsets[i]:offsets[i + 1]], []
-                    if runs[i].is_valid:
-                        begin, end, own = (c.to_numpy(zero_copy_only=False) for c in runs[i].values.flatten())
-                        spans = _spans(len(text), begin, end, own, length)
-                    bounds = [0, *[x for s in spans for x in (s["begin"], s["end"])], len(text)]
-                    removed.append(spans)
-                    kept.append(b"".join(text[x:y].tobytes() for x, y in zip(bounds[::2], bounds[1::2])))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(a, b - a), pa.array(np.diff(offsets[a:b + 1])),
-                     pa.array(removed, pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept_text"])
-
-    # The named texts are the same rows as above, so Spark reads their first shuffle again.
-    whole = docs.where("doc_id IS NULL").withColumn("runs", F.lit(None).cast(runs.schema["runs"].dataType))
-    return X.map_batches(named.join(runs, "doc_id", "left").unionAll(whole), cut,
-                         "doc_id long, n_bytes long, removed array<struct<begin: long, end: long>>, kept_text binary")
+            yield cut(batch.column(0), batch.column(1), [none] * batch.num_rows)
+
+    columns = "doc_id long, n_bytes long, removed array<struct<begin: long, end: long>>, kept_text binary"
+    return (named.groupBy("part").cogroup(runs.groupBy("part")).applyInArrow(cut_part, columns)
+            .unionAll(X.map_batches(docs.where("doc_id IS NULL"), keep_whole, columns)))

@@ -152,6 +152,6 @@ def test_equal_passages_are_found_by_sorting_suffixes(monkeypatch):
     own = repeated_passages._first_held(pa.table({
         "bucket": [0], "claims": [b""], "docs": [number(np.int64, 4, 2)], "keys": [number(np.uint32, 7, 7)],
         "starts": [number(np.int64, 5, 9)], "sizes": [number(np.int32, 60, 60)], "common": [number(bool, False, False)],
-        "bytes": [text + text]}), 50)
+        "bytes": [repeated_passages._squeezed(text + text)]}), 50)
     assert own.to_pylist() == [{"doc_id": 2, "begin": 9, "end": 20, "own": True}]
     assert sorted_texts == [text]
