@@ -25,7 +25,8 @@ def number_spoken_chunks(chunk_texts: DataFrame, block_chunks: int = BLOCK_CHUNK
     """
     spoken = (chunk_texts.where("source IS NOT NULL AND chunk_index IS NOT NULL AND text IS NOT NULL")
               .select("source", "chunk_index", _words("text").alias("words"),
-                      F.floor(F.col("chunk_index") / block_chunks).alias("block")))
+                      # Never null, so the join below adds no filter and both of its sides share one read.
+                      F.coalesce(F.floor(F.col("chunk_index") / block_chunks), F.lit(0)).alias("block")))
     has_words = (F.size("words") > 0).cast("long")
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = (spoken.groupBy("source", "block").agg(F.count("*").alias("texts"), F.sum(has_words).alias("worded"))
