@@ -64,12 +64,13 @@ def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Benchmark items quoted by each document, and how many of its words they cover."""
+    """Benchmark items quoted by each document, how many of its words they cover, and the longest quote."""
     leaks = find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window=10)
     return leaks.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
-        (F.col("n_hit") > 0).alias("contaminated"))
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("matches.n_words"), F.lit(0)).alias("longest_match"))
 
 
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from audioframe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from audioframe.llm.repeated_passages import remove_repeats
 from audioframe.llm import suffix_groups
 from audioframe.llm.suffix_groups import suffix_array, suffix_arrays
+from audioframe.llm.word_suffixes import WordSuffixes
 from corpus_rows import documents, lower, odd_texts, prose, words
 
 
@@ -89,7 +90,7 @@ def test_leaks_equal_a_search_for_every_window(spark):
         return re.findall("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
 
     for i, t in enumerate(texts):
-        own, hit, items = alnum(t), set(), set()
+        own, hit, longest = alnum(t), set(), {}
         for name, text in benchmark:
             b = alnum(text)
             for k in range(max(1, len(b) - 9)) if b else ():
@@ -97,10 +98,24 @@ def test_leaks_equal_a_search_for_every_window(spark):
                 for p in range(len(own) - len(window) + 1):
                     if own[p:p + len(window)] == window:
                         hit.update(range(p, p + len(window)))
-                        items.add(str(name))
-        assert (rows[i].n_words, rows[i].n_hit, rows[i].item_ids) == (len(own), len(hit), sorted(items)), i
-    longest = max(rows[len(odd_texts())].matches, key=lambda m: m.n_words)
-    assert (longest.item_word, longest.doc_word, longest.n_words) == (0, 1, 25)
+                        n = sum(1 for _ in itertools.takewhile(lambda x: x[0] == x[1], zip(own[p:], b[k:])))
+                        longest[str(name)] = min(longest.get(str(name), (0, 0, 0)), (-n, p, k))
+        assert (rows[i].n_words, rows[i].n_hit, rows[i].item_ids) == (len(own), len(hit), sorted(longest)), i
+        assert {m.item_id: (-m.n_words, m.doc_word, m.item_word) for m in rows[i].matches} == longest, i
+
+
+def test_leaks_of_one_repeated_word(spark):
+    benchmark = spark.createDataFrame([("a", "ha " * 400), ("b", "ha " * 12 + "ho"), ("c", "ho")], "item_id string, text string")
+    rows = find_leaks(documents(spark, ["ha " * 20_000 + "ho", "ha " * 9]), benchmark).orderBy("doc_id").collect()
+    assert [tuple(m) for m in rows[0].matches] == [("a", 0, 0, 400), ("b", 0, 19_988, 13), ("c", 0, 20_000, 1)]
+    assert (rows[0].n_hit, rows[1].n_hit, rows[1].matches) == (20_001, 0, [])
+
+
+@given(st.lists(st.lists(st.sampled_from([0, 1, 1, 1, 2]), max_size=12), max_size=5))
+def test_word_suffixes_are_sorted_as_lists(texts):
+    codes, first = np.array(sum(texts, []), np.int64), np.cumsum([0] + [len(t) for t in texts])
+    suffixes = [list(itertools.takewhile(bool, t[k:])) for t in texts for k in range(len(t))]
+    assert [suffixes[p] for p in WordSuffixes(codes, first).order] == sorted(filter(None, suffixes))
 
 
 def _equals_a_plain_scan(rows, texts):
