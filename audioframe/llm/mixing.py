@@ -19,6 +19,8 @@ from audioframe.llm.storage import stored
 
 #: Blocks of a source; the last pass over a source ends at a block's end.
 BLOCKS = 256
+#: Size of the table of blocks up to which it is sent to every task, so that no text is shuffled.
+MAX_SENT_BYTES = 64 << 20
 
 
 @dataclass
@@ -70,7 +72,8 @@ def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float
     ``mix_pass`` is added (an input column of that name is replaced). Tokens
     are words between white space; a text without any counts as one, so that
     it is still read. A null source is a source. Repeated rows are read each.
-    The number of sources, not of documents, passes through the driver.
+    One total per source passes through the driver. Documents are shuffled only
+    if the table of the sources' blocks is larger than ``MAX_SENT_BYTES``.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_pass")
@@ -89,6 +92,8 @@ def mix_sources(docs: DataFrame, max_passes: float | None = 2.0, entropy: float
              .withColumn("middle", F.sum("tokens").over(order) - F.col("tokens") / 2)
              .select(F.col("source").alias("named"), F.col("block").alias("numbered"),
                      (F.floor("passes") + (F.col("middle") <= rest).cast("int")).cast("int").alias("reads")))
+    if BLOCKS * sum(len((r.source or "").encode()) + 64 for r in totals) <= MAX_SENT_BYTES:
+        reads = F.broadcast(reads)
     return (docs.join(reads, docs["source"].eqNullSafe(F.col("named")) & (block == F.col("numbered")))
             .select(*[docs[c] for c in docs.columns], F.explode(F.expr("sequence(0, reads - 1)")).alias("mix_pass")))
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from audioframe.llm import quality_classifier
+from audioframe.llm import mixing, quality_classifier
 from audioframe.llm import text as X
 from audioframe.llm.boosted_trees import isotonic
 from audioframe.llm.byte_cnn import SYMBOLS, WINDOW, ByteCnn
@@ -138,6 +138,16 @@ def test_mixed_rows_cover_every_document_and_repeat_small_sources(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_shuffles_documents_only_for_very_many_sources(spark, monkeypatch):
+    docs = documents(spark, odd_texts()).repartition(3).checkpoint()
+    sent = mix_sources(docs)
+    monkeypatch.setattr(mixing, "MAX_SENT_BYTES", -1)
+    shuffled = mix_sources(docs)
+    assert sorted(map(str, sent.collect())) == sorted(map(str, shuffled.collect()))
+    tree = sent._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner.*strategy=broadcast", tree), tree
+
+
 def test_shards_are_even_whole_and_gapless(spark):
     texts = [prose(i, 20 + i % 50) for i in range(600)] + ["the same text again"] * 200 + odd_texts()[:12]
     docs = documents(spark, texts, repeat_first=True)
