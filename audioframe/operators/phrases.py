@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from audioframe.operators.spoken_words import WORD
 
-#: Chunks of one source that a task orders at once (about 34 hours of speech).
-BLOCK_CHUNKS = 4096
+#: Chunks of one source that a task orders at once (about two hours of speech).
+BLOCK_CHUNKS = 256
 
 
 def _words(text: str) -> Column:
