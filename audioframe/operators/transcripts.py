@@ -130,13 +130,19 @@ def remote_transcripts(transcripts: DataFrame) -> DataFrame:
             .select(F.col("source").alias("youtube"), "absolute_path", "transcription"))
 
 
+# Characters of a transcript that decide its range. Spark samples some hundred keys for each range on the driver.
+RANGE_KEY_CHARS = 250
+
+
 def range_partition_transcripts(transcripts: DataFrame, n: int = 250,
                                 text: str = "transcription") -> DataFrame:
     """Lay rows out in at most ``n`` partitions of disjoint text ranges.
 
-    Boundaries come from Spark's sampling of the text column; rows within a
+    Boundaries come from Spark's sampling of the texts' first
+    ``RANGE_KEY_CHARS`` characters, as whole transcripts would fill the
+    driver; texts that agree in them share a partition. Rows within a
     partition stay unsorted. Adds ``part_id``, the partition's position in
     text order, which never decreases as the text increases.
     """
-    laid = transcripts.repartitionByRange(n, F.col(text))
+    laid = transcripts.repartitionByRange(n, F.substring(F.col(text), 1, RANGE_KEY_CHARS))
     return laid.withColumn("part_id", F.spark_partition_id().cast("int"))

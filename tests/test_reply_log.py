@@ -172,6 +172,12 @@ def test_range_partitions_hold_disjoint_ordered_ranges(spark):
         assert max(by_part[lo]) <= min(by_part[hi])
 
 
+def test_transcript_ranges_are_chosen_from_short_keys(spark, capsys):
+    rows = spark.createDataFrame([("s", "text " * 1000)], "source string, transcription string")
+    TR.range_partition_transcripts(rows, 4).explain()
+    assert "substring(transcription" in capsys.readouterr().out
+
+
 def test_slowest_requests_rank_ties_by_reply_id(spark):
     rows = [(i, "s", 0, None, 1, T0, T0 + dt.timedelta(seconds=5 if i % 2 else 9), 200, _ok("x"))
             for i in range(6)]
