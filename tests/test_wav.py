@@ -138,3 +138,10 @@ def test_resampler_agrees_with_the_filter_sum_of_each_frame(rate):
         out = r.run(x[lo:hi], lo, n, j0, j1)
         assert out.shape == (j1 - j0,)
         assert np.abs(out - expected).max() < 0.05
+
+
+@pytest.mark.parametrize("rate", [8000, 44100, 48000])
+def test_each_read_of_the_input_serves_many_outputs(rate):
+    r = W.Resampler(rate)
+    assert r.window % r.up == 0 and r.window * r.down == r.step * r.up
+    assert min(bank.shape[1] for _, bank in r.banks) >= 32
