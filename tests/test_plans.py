@@ -8,9 +8,13 @@ import io
 import re
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from audioframe.functions import sources as S
 from audioframe.operators import arrow_map as AM
+from audioframe.operators.audio import prepare_chunks
+from audioframe.operators.recognition import transcribe_chunks
+from audioframe.operators.recognizers import LevelRecognizer
 from audioframe.sources import media as M
 
 
@@ -147,3 +151,23 @@ def test_download_volume_counts_a_hot_link_exactly(spark):
     want = {d: (n, ok, len(links), len(ok_links), size)
             for d, (n, ok, links, ok_links, size) in want.items()}
     assert got == want
+
+
+def test_passes_in_a_row_share_one_python_task_unless_the_first_is_kept(spark):
+    number = [T.StructField("a", T.LongType(), True)]
+    product = [T.StructField("b", T.LongType(), True)]
+    first = AM.map_rows(spark.range(3), ["id"], ["id"], number, fn=lambda i: [(i,), (i + 1,)])
+    second = AM.map_rows(first, ["id", "a"], ["a", "id"], product, fn=lambda a, i: [(10 * a + i,)])
+    assert _plan(second).count("MapInArrow") == 1
+    want = [(i, a, 10 * a + i) for i in range(3) for a in (i, i + 1)]
+    assert sorted(map(tuple, second.collect())) == want
+    first.persist()
+    kept = AM.map_rows(first, ["id", "a"], ["a", "id"], product, fn=lambda a, i: [(10 * a + i,)])
+    assert "InMemoryTableScan" in _plan(kept) and sorted(map(tuple, kept.collect())) == want
+    first.unpersist()
+
+
+def test_chunks_are_recognised_in_the_task_that_prepared_them(spark):
+    media = spark.createDataFrame([("a", b"no media")], "source string, content binary")
+    texts = transcribe_chunks(prepare_chunks(media, ["source"]), LevelRecognizer(), ["source", "start_ms", "end_ms"])
+    assert _plan(texts).count("MapInArrow") == 1
