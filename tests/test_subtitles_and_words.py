@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from audio_fixtures import script_wav
 from audioframe.operators.recognizers import LevelRecognizer
+from audioframe.operators import spoken_words as SW
 from audioframe.operators.spoken_words import index_words, word_distance, word_error_rate, write_index
 from audioframe.plans import jobs as J
 from audioframe.plans import transcribe as T
@@ -82,3 +83,10 @@ def test_quarantined_rows_are_stored_apart(spark, scratch_dir):
     lines = J.validate_manifest_lines(spark, folder, f"{scratch_dir}/glued", f"{scratch_dir}/usable").collect()
     for path, kinds in ((f"{scratch_dir}/glued", {"glued"}), (f"{scratch_dir}/usable", {"link", "path"})):
         assert sorted(r.line_id for r in spark.read.parquet(path).collect()) == sorted(r.line_id for r in lines if r.status in kinds)
+
+
+def test_words_are_counted_over_tasks_in_proportion_to_the_log(spark, monkeypatch):
+    monkeypatch.setattr(SW, "REPLIES_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    assert SW.index_tasks(spark.range(1)) == cores
+    assert SW.index_tasks(spark.range(1001)) == 101
