@@ -20,3 +20,10 @@ def test_media_can_be_made_where_it_is_prepared(spark, scratch_dir):
     assert {s: r.transcription for s, r in out.items()} == {"a": "one two", "b": None, "https://youtu.be/c": "three"}
     with open(out["https://youtu.be/c"].absolute_path, "rb") as f:
         assert f.read() == script_wav("three")
+
+
+def test_fetched_names_of_large_media_are_dealt_over_many_tasks(spark, scratch_dir):
+    links = spark.createDataFrame([(1, "https://youtu.be/c", datetime.datetime(2026, 3, 1), 200, "audio/wav", b"three")],
+                                  "fetch_id long, url string, fetched_at timestamp, http_status int, content_type string, content binary")
+    media = T.link_media(links.selectExpr("url AS source"), RecordedFetcher(links), scratch_dir, load=bytes)
+    assert media.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
